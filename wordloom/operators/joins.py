@@ -1,0 +1,32 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after a bounded count has shown that it is small;
+otherwise it is returned unchanged and Spark plans a shuffle join, which
+works at any size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Stopword lists and language configurations are narrow rows (a code and a
+# short string).  These bounds keep a broadcast well under a few megabytes.
+MAX_BROADCAST_STOPWORDS = 200_000
+MAX_BROADCAST_CONFIG_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
