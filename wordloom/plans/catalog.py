@@ -1,4 +1,4 @@
-"""Every ready-made job by name, for the command line and the test suite."""
+"""Every ready-made batch job by name, for the command line and the tests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.plans import documents, lines
+from wordloom.plans import analysis, documents, files, lines
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,6 +18,8 @@ JOBS: dict[str, Job] = {
     "pack_top_words": lines.pack_top_words,
     "language_summary": lines.language_summary,
     "format_report": lines.format_report,
+    "sink_frequencies": lines.sink_frequencies,
+    "sink_report": lines.sink_report,
     # lines table, one language
     "word_counts": lines.word_counts,
     "total_words": lines.total_words,
@@ -37,6 +39,39 @@ JOBS: dict[str, Job] = {
     "word_counts_by_book": lines.word_counts_by_book,
     "top_words_by_book": lines.top_words_by_book,
     "book_summaries": lines.book_summaries,
+    "line_stats_by_book": analysis.line_stats_by_book,
+    # stored files
+    "scan_corpus": files.scan_corpus,
+    "scan_text_file": files.scan_text_file,
+    "scan_stopwords": files.scan_stopwords,
+    "filter_txt_files": files.filter_txt_files,
+    "union_texts": files.union_texts,
+    "word_counts_by_file": files.word_counts_by_file,
+    "top_words_by_language_from_files": files.top_words_by_language_from_files,
+    "language_report_from_files": files.language_report_from_files,
+    "multilingual_summary_all_sources": files.multilingual_summary_all_sources,
+    "corpus_file_audit": analysis.corpus_file_audit,
+    "corpus_size_by_language": analysis.corpus_size_by_language,
+    # vocabulary statistics
+    "vocabulary_size_by_language": analysis.vocabulary_size_by_language,
+    "frequency_spectrum_by_language": analysis.frequency_spectrum_by_language,
+    "word_length_distribution_by_language": analysis.word_length_distribution_by_language,
+    "word_language_spread": analysis.word_language_spread,
+    "zipf_exponent_by_language": analysis.zipf_exponent_by_language,
+    "stopword_removal_rate_by_language": analysis.stopword_removal_rate_by_language,
+    # sketches
+    "approx_vocabulary_size_by_language": analysis.approx_vocabulary_size_by_language,
+    "approx_top_words_by_language": analysis.approx_top_words_by_language,
+    "approx_word_frequency_quantiles_by_language": analysis.approx_word_frequency_quantiles_by_language,
+    # stopword lists
+    "dead_stopword_entries": analysis.dead_stopword_entries,
+    "stopword_list_audit": analysis.stopword_list_audit,
+    "stopword_overlap_between_languages": analysis.stopword_overlap_between_languages,
+    "unused_stopwords_by_language": analysis.unused_stopwords_by_language,
+    # language identification
+    "detect_language_by_stopwords": analysis.detect_language_by_stopwords,
+    "train_language_classifier": analysis.train_language_classifier,
+    "predict_missing_languages": analysis.predict_missing_languages,
     # documents table
     "content_words": documents.content_words,
     "documents_word_counts_by_language": documents.documents_word_counts_by_language,

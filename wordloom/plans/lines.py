@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import frequency as freq
-from wordloom.operators import tokens
+from wordloom.operators import sinks, tokens
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
+from wordloom.storage import shared_path
 
 LANG = ("lang_code",)
 
@@ -112,27 +113,31 @@ def format_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     )
 
 
-def report_lines(spark: SparkSession, root: str, k: int = 10, rule_width: int = 46) -> DataFrame:
+def report_lines(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The text report of every ``in_run`` language in ``run_order``: its top
     line, its total line and a rule of dashes; ``line_no`` numbers the
     report's lines from 1."""
     _, langs, _ = _inputs(spark, root)
     requested = langs.where(F.col("in_run")).select("lang_code", "lang_name", "run_order")
     summary = freq.summarize(language_counts(spark, root), k, LANG, groups=F.broadcast(requested))
-    from pyspark.sql import Window
-
-    position = F.row_number().over(Window.orderBy("run_order", "lang_code"))
-    block = summary.select(
-        position.alias("_block"),
-        F.array(
-            freq.top_line(F.col("lang_name"), F.col("top_words"), k),
-            freq.total_line(F.col("total_words")),
-            F.lit("-" * rule_width),
-        ).alias("_lines"),
-    )
-    return block.select(
-        "_block", F.posexplode("_lines").alias("_i", "line")
-    ).select(((F.col("_block") - 1) * 3 + F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    return sinks.report_from_summary(summary, k)
+
+
+def sink_frequencies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the full per-language frequency table, partitioned by
+    lang_code, to ``out_dir`` (default: below the shared checkpoint folder),
+    replacing earlier content; return the written table read back."""
+    out = out_dir or shared_path(spark, "sink_frequencies")
+    sinks.write_frequencies(language_counts(spark, root), out)
+    return spark.read.parquet(out).select("lang_code", "word", "freq")
+
+
+def sink_report(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Write the text report to ``out_dir`` (default: below the shared
+    checkpoint folder) and return it read back as (line_no, line)."""
+    out = out_dir or shared_path(spark, "sink_report")
+    sinks.write_report(report_lines(spark, root, k), out)
+    return sinks.read_report(spark, out)
 
 
 # ------------------------------------------------------------- one language

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.operators.partitioning import spread
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under folder ``root``."""
@@ -23,8 +25,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Book lines: line_id, book, lang, line_no, text, loaded_at."""
-    return read_table(spark, root, "text_lines")
+    """Book lines: line_id, book, lang, line_no, text, loaded_at.
+
+    Spread over the default parallelism when stored in fewer splits."""
+    return spread(read_table(spark, root, "text_lines"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
@@ -51,5 +55,7 @@ def line_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    """Shared documents: doc_id, text, lang, source, n_chars."""
-    return read_table(spark, root, "documents")
+    """Shared documents: doc_id, text, lang, source, n_chars.
+
+    Spread over the default parallelism when stored in fewer splits."""
+    return spread(read_table(spark, root, "documents"))
