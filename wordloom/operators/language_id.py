@@ -55,7 +55,7 @@ def with_words(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", words_array("text"))
 
 
-def train_classifier(labelled: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0) -> PipelineModel:
+def train_classifier(labelled: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0) -> PipelineModel:
     """Fit a language model on lines with ``words`` and ``lang_code``."""
     pipeline = Pipeline(
         stages=[

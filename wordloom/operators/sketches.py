@@ -5,9 +5,9 @@
 * Quantiles of per-word counts: ``percentile_approx`` (a mergeable
   quantile summary) over the counts table.
 * Frequent words: Misra-Gries summaries.  Every task keeps at most
-  ``capacity`` counters per group while it streams through its words and
-  ships only those, so the shuffle carries at most
-  ``tasks x groups x capacity`` rows instead of the vocabulary.  Summaries
+  ``2 x capacity`` counters per group while it streams through its words
+  and ships only those, so the shuffle carries at most
+  ``tasks x groups x 2 x capacity`` rows instead of the vocabulary.  Summaries
   from different tasks are merged by adding counters (Agarwal et al.,
   "Mergeable Summaries", PODS 2012).
 """
@@ -63,8 +63,11 @@ def _misra_gries(keys: list[str], capacity: int):
                 continue
             counts = batch.groupby(keys + ["word"], sort=False, dropna=False).size()
             summary = counts if summary is None else summary.add(counts, fill_value=0)
+            # Prune only when a group holds twice the capacity: each prune
+            # then removes at least (capacity + 1) * cut from the counters,
+            # which keeps the slack bound, and happens rarely.
             sizes = summary.groupby(level=keys, dropna=False).size()
-            if (sizes > capacity).any():
+            if (sizes > 2 * capacity).any():
                 order = summary.groupby(level=keys, dropna=False).rank(method="first", ascending=False)
                 cut = summary[order == capacity + 1].droplevel("word")
                 cut.name = "cut"
@@ -115,8 +118,15 @@ def approx_top_words(
         ]
     )
     partial = words.select(*keys, "word").mapInPandas(_misra_gries(keys, capacity), schema)
-    merged = partial.groupBy(*keys, "word").agg(F.sum("count").alias("count"))
-    slack = partial.where(F.col("word").isNull()).groupBy(*keys).agg(F.sum("slack").alias("_slack"))
+    # One aggregate merges the counters (word set) and the slack (word null).
+    # It holds at most tasks x groups x 2 x capacity rows; checkpointing it
+    # makes both halves below read one copy, so the summaries are built once.
+    merged = (
+        partial.groupBy(*keys, "word")
+        .agg(F.sum("count").alias("count"), F.sum("slack").alias("slack"))
+        .checkpoint(eager=True)
+    )
+    slack = merged.where(F.col("word").isNull()).select(*keys, F.col("slack").alias("_slack"))
     estimates = (
         merged.where(F.col("word").isNotNull())
         .join(slack, keys, "left")

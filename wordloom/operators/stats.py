@@ -38,12 +38,13 @@ def word_length_distribution(counts: DataFrame, by: Sequence[str] = LANG) -> Dat
     )
 
 
-def word_spread(counts: DataFrame, min_groups: int = 2, by: str = "lang_code") -> DataFrame:
+def word_spread(counts: DataFrame, min_groups: int = 2) -> DataFrame:
     """Words found in at least ``min_groups`` groups: word, number of
-    groups, occurrences over all groups."""
+    groups, occurrences over all groups.  Counts hold one row per (group,
+    word), so the number of rows per word is the number of groups."""
     return (
         counts.groupBy("word")
-        .agg(F.countDistinct(by).alias("languages"), F.sum("freq").cast("long").alias("freq"))
+        .agg(F.count(F.lit(1)).alias("languages"), F.sum("freq").cast("long").alias("freq"))
         .where(F.col("languages") >= min_groups)
     )
 
