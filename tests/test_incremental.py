@@ -19,7 +19,7 @@ def test_runs_merge_to_full_recount_and_reruns_change_nothing(spark, medium):
     merged = 0
     for c in cutoffs:
         merged += incremental.refresh(spark, medium, store, c)
-    want = _as_set(file_jobs.word_counts_from_files(spark, medium))
+    want = _as_set(file_jobs.word_counts_by_language_from_files(spark, medium))
     assert _as_set(incremental.stored_table(spark, store)) == want
     # A rerun at the last cut-off finds nothing new.
     assert incremental.refresh(spark, medium, store, cutoffs[-1]) == 0
@@ -37,4 +37,4 @@ def test_run_stopped_before_its_record_is_redone(spark, medium):
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("version").parquet(f"{store}/table")
     incremental.refresh(spark, medium, store, cutoffs[-1])
-    assert _as_set(incremental.stored_table(spark, store)) == _as_set(file_jobs.word_counts_from_files(spark, medium))
+    assert _as_set(incremental.stored_table(spark, store)) == _as_set(file_jobs.word_counts_by_language_from_files(spark, medium))

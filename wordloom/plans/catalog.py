@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "filter_txt_files": files.filter_txt_files,
     "union_texts": files.union_texts,
     "word_counts_by_file": files.word_counts_by_file,
+    "word_counts_by_language_from_files": files.word_counts_by_language_from_files,
     "top_words_by_language_from_files": files.top_words_by_language_from_files,
     "language_report_from_files": files.language_report_from_files,
     "multilingual_summary_all_sources": files.multilingual_summary_all_sources,

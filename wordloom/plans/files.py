@@ -131,9 +131,12 @@ def word_counts_by_file(spark: SparkSession, root: str, codes: Iterable[str] | N
     return counts.select("lang_dir", "rel_path", "word", "freq")
 
 
-def word_counts_from_files(spark: SparkSession, root: str, codes: Iterable[str] | None = None) -> DataFrame:
-    """Content words per requested language: lang_code, word, freq."""
-    return _file_counts(spark, root, codes)
+def word_counts_by_language_from_files(
+    spark: SparkSession, root: str, codes: Iterable[str] | None = None
+) -> DataFrame:
+    """The full frequency table of the requested languages' book files:
+    lang_code, word, freq (what the report job writes)."""
+    return _file_counts(spark, root, codes).select("lang_code", "word", "freq")
 
 
 def top_words_by_language_from_files(
