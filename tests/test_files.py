@@ -101,14 +101,29 @@ def test_line_count_matches_decoded_lines(spark):
         assert decoded.get(path, 0) == n, path
 
 
-def test_directory_tree_reader(spark):
+def _write_tree(entries):
     root = tempfile.mkdtemp(prefix="wordloom-tree-")
-    os.makedirs(os.path.join(root, "english", "sub"))
-    with open(os.path.join(root, "english", "a b+c.txt"), "wb") as fh:
-        fh.write(b"one two\n")
-    with open(os.path.join(root, "english", "sub", "n.txt"), "wb") as fh:
-        fh.write(b"three")
+    for lang_dir, rel_path, data in entries:
+        path = os.path.join(root, lang_dir, rel_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    return root
+
+
+def test_directory_tree_reader_sees_hidden_names(spark):
+    root = _write_tree(TREE + [("english", "a b+c.txt", b"one two\n")])
     df = src_files.read_directory_tree(spark, root)
+    got = {(r.lang_dir, r.rel_path): bytes(r.content) for r in df.collect()}
+    assert got == {(d, p): b for d, p, b in TREE + [("english", "a b+c.txt", b"one two\n")]}
+    from_tree = sorted(tuple(r) for r in src_files.file_lines(src_files.text_files(df)).collect())
+    from_table = sorted(tuple(r) for r in src_files.file_lines(src_files.text_files(_table(spark, TREE + [("english", "a b+c.txt", b"one two\n")]))).collect())
+    assert from_tree == from_table
+
+
+def test_native_directory_reader_skips_hidden_names(spark):
+    root = _write_tree([("english", "a b+c.txt", b"one two\n"), ("english", "sub/n.txt", b"three"), ("english", "_h.txt", b"x")])
+    df = src_files.read_directory_tree(spark, root, include_hidden=False)
     got = sorted((r.lang_dir, r.rel_path, bytes(r.content)) for r in df.collect())
     assert got == [("english", "a b+c.txt", b"one two\n"), ("english", "sub/n.txt", b"three")]
     lines = src_files.file_lines(src_files.text_files(df)).where(F.col("rel_path") == "a b+c.txt").collect()

@@ -86,14 +86,21 @@ def require_files(files: DataFrame, requested: DataFrame) -> None:
         )
 
 
-def read_directory_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_directory_tree(spark: SparkSession, root: str, include_hidden: bool = True) -> DataFrame:
     """Files below ``root`` as a file table (lang_dir, rel_path, content,
-    size_bytes, modified_at), read with Spark's ``binaryFile`` source.
-
-    ``lang_dir`` is the first directory below ``root``.  Spark's file listing
-    leaves out names starting with ``_`` or ``.``; trees holding such books
-    should be landed into a file table first.
+    size_bytes, modified_at); ``lang_dir`` is the first directory below
+    ``root``.
+
+    With ``include_hidden`` (the default) the tree is read by
+    :mod:`wordloom.sources.tree`, which also sees names starting with ``_``
+    or ``.``.  Without it, Spark's native ``binaryFile`` source is used,
+    whose listing leaves such names out; use that for trees written by Spark
+    jobs, whose ``_temporary`` and ``_SUCCESS`` entries are not books.
     """
+    if include_hidden:
+        from wordloom.sources.tree import read_tree
+
+        return read_tree(spark, root)
     base = root.rstrip("/")
     df = (
         spark.read.format("binaryFile")
