@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_live_entry
-from wordloom.operators.joins import row_count_at_most
+from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small, row_count_at_most
 from wordloom.sources.files import is_text_file
 
 
@@ -27,7 +27,9 @@ def stopword_list_audit(entries: DataFrame, languages: DataFrame) -> DataFrame:
         F.count(F.when(~is_live_entry("entry"), True)).alias("dead"),
     )
     joined = languages.select("lang_code", "stopword_file").join(
-        F.broadcast(per_file), F.col("stopword_file") == F.col("list_file"), "left"
+        broadcast_if_small(per_file, MAX_BROADCAST_CONFIG_ROWS),
+        F.col("stopword_file") == F.col("list_file"),
+        "left",
     )
 
     def n(c: str) -> Column:

@@ -147,24 +147,32 @@ def summarize(
 ) -> DataFrame:
     """Per group: ``top_words`` (first k, in rank order) and ``total_words``.
 
-    With ``groups`` (a DataFrame holding the ``by`` columns and any extra
-    columns to carry), every listed group gets a row, with ``[]`` and 0 when
-    it has no words.  Without it, groups with words get a row; an empty
-    ``by`` always gives exactly one row.
+    The top rows (at most k per group, limited before the shuffle) and the
+    counts are stacked and folded in one aggregate: counts add to the
+    total, top rows to the list.  With ``groups`` (a DataFrame holding the
+    ``by`` columns and any extra columns to carry), every listed group gets
+    a row, with ``[]`` and 0 when it has no words.  Without it, groups with
+    words get a row; an empty ``by`` always gives exactly one row.
     """
-    df, keys = _keys(counts, by)
-    totals = df.groupBy(*keys).agg(F.sum("freq").cast("long").alias("total_words"))
-    w = Window.partitionBy(*keys).orderBy(*rank_order())
-    top = df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    packed = top.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "word", "freq"))).alias("_ranked")
+    keys = list(by)
+    if keys:
+        w = Window.partitionBy(*keys).orderBy(*rank_order())
+        top = counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    else:
+        top = counts.orderBy(*rank_order()).limit(k)
+        top = top.withColumn("_rank", F.row_number().over(Window.orderBy(*rank_order())))
+    stacked = counts.select(*keys, F.lit(None).cast("int").alias("_rank"), "word", "freq").unionByName(
+        top.select(*keys, F.col("_rank").cast("int").alias("_rank"), "word", "freq")
     )
-    result = totals.join(packed, keys, "left")
+    folds = [
+        F.sum(F.when(F.col("_rank").isNull(), F.col("freq"))).cast("long").alias("total_words"),
+        F.sort_array(
+            F.collect_list(F.when(F.col("_rank").isNotNull(), F.struct("_rank", "word", "freq")))
+        ).alias("_ranked"),
+    ]
+    result = stacked.groupBy(*keys).agg(*folds) if keys else stacked.agg(*folds)
     if groups is not None:
         result = groups.join(result, keys, "left")
-    elif not by:
-        one = counts.sparkSession.range(1).select(F.lit(0).alias(_ALL))
-        result = one.join(result, keys, "left")
     result = result.withColumn(
         "top_words",
         F.coalesce(
@@ -172,7 +180,7 @@ def summarize(
             F.array().cast(TOP_WORDS_TYPE),
         ),
     ).withColumn("total_words", F.coalesce(F.col("total_words"), F.lit(0)).cast("long"))
-    return _drop_all(result.drop("_ranked"))
+    return result.drop("_ranked")
 
 
 def top_line(name: Column, top: Column, k: int = 10) -> Column:

@@ -169,7 +169,7 @@ def language_report_from_files(
     freq_dir = f"{out}/frequencies"
     write_frequencies(counts, freq_dir)
     stored = spark.read.parquet(freq_dir)
-    groups = F.broadcast(requested.select("lang_code", "lang_name", "run_order"))
+    groups = requested.select("lang_code", "lang_name", "run_order")
     summary = freq.summarize(stored, k, LANG, groups=groups)
     write_report(report_from_summary(summary, k), f"{out}/report")
     return summary.select("lang_code", "lang_name", "top_words", "total_words")
@@ -188,5 +188,5 @@ def multilingual_summary_all_sources(
     lists = src_stop.lists_by_code(tables.stopword_entries(spark, root))
     words = tokens.content_words(file_lines.unionByName(table_lines), lists, by=LANG)
     counts = freq.word_counts(words, LANG)
-    summary = freq.summarize(counts, k, LANG, groups=F.broadcast(requested.select("lang_code")))
+    summary = freq.summarize(counts, k, LANG, groups=requested.select("lang_code"))
     return summary.select("lang_code", "top_words", "total_words")

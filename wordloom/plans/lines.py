@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import frequency as freq
 from wordloom.operators import sinks, tokens
+from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
@@ -97,7 +98,7 @@ def language_summary(
     _, langs, entries = _inputs(spark, root)
     requested = src_lines.requested_languages(langs, codes).select("lang_code")
     _require_lists(requested, entries)
-    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=F.broadcast(requested))
+    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=requested)
     return summary.select("lang_code", "top_words", "total_words")
 
 
@@ -105,7 +106,7 @@ def format_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The two report lines of every ``in_run`` language."""
     _, langs, _ = _inputs(spark, root)
     requested = langs.where(F.col("in_run")).select("lang_code", "lang_name")
-    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=F.broadcast(requested))
+    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=requested)
     return summary.select(
         "lang_code",
         freq.top_line(F.col("lang_name"), F.col("top_words"), k).alias("top_line"),
@@ -119,7 +120,7 @@ def report_lines(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     report's lines from 1."""
     _, langs, _ = _inputs(spark, root)
     requested = langs.where(F.col("in_run")).select("lang_code", "lang_name", "run_order")
-    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=F.broadcast(requested))
+    summary = freq.summarize(language_counts(spark, root), k, LANG, groups=requested)
     return sinks.report_from_summary(summary, k)
 
 
@@ -226,7 +227,9 @@ def filter_languages(spark: SparkSession, root: str, codes: Iterable[str] | None
     """Lines of the requested languages (default: ``in_run``)."""
     lines, langs, _ = _inputs(spark, root)
     if codes is None:
-        requested = F.broadcast(langs.where(F.col("in_run")).select(F.col("lang_code").alias("_code")))
+        requested = broadcast_if_small(
+            langs.where(F.col("in_run")).select(F.col("lang_code").alias("_code")), MAX_BROADCAST_CONFIG_ROWS
+        )
         norm = lines.withColumn("lang_code", F.lower(F.trim("lang")))
         kept = norm.join(requested, norm["lang_code"] == requested["_code"], "left_semi")
     else:

@@ -315,6 +315,7 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
     """The newest snapshot of a table published per batch."""
     table = spark.read.parquet(out)
     newest = table.agg(F.max("batch_id").alias("_b"))
+    # A global aggregate is exactly one row.
     return table.join(F.broadcast(newest), table["batch_id"] == newest["_b"]).drop("batch_id", "_b")
 
 
