@@ -60,6 +60,11 @@ def file_lines(files: DataFrame, keep: tuple[str, ...] = ("lang_dir", "rel_path"
     ``line_no`` is 1-based within the file.  An empty file has no lines and
     a final line break adds no empty line.  The input is not filtered; pass
     :func:`text_files` first to keep corpus text only.
+
+    A file is one row, so one task decodes it and works on its lines; a
+    Spark binary value is at most 2 GB, which bounds that task.  Lines are
+    not reshuffled, because spreading the few large files would mean
+    scanning or shuffling all file contents once more.
     """
     return files.select(
         *keep, F.posexplode(split_lines(decoded_text("content"))).alias("_pos", "text")
