@@ -126,3 +126,20 @@ def test_vocabulary_statistics_are_consistent(spark):
     for r in spectrum:
         totals[r.lang_code] = totals.get(r.lang_code, 0) + r.freq * r.words
     assert totals == {k: v.total_words for k, v in vocab.items()}
+
+
+def test_distinctive_words_match_brute_force(spark):
+    rows = [("en", "fox", 9), ("en", "the", 20), ("de", "the", 18), ("de", "katze", 7), ("en", "owl", 1), ("de", "fox", 1)]
+    counts = spark.createDataFrame(rows, "lang_code string, word string, freq long")
+    got = {(r.lang_code, r.word): r.z for r in stats.distinctive_words(counts, k=10).collect()}
+    n = sum(f for _, _, f in rows)
+    for (lang, word), z in got.items():
+        y = {(g, w): f for g, w, f in rows}
+        yi = y.get((lang, word), 0)
+        yw = sum(f for g, w, f in rows if w == word)
+        ni = sum(f for g, _, f in rows if g == lang)
+        yo, no = yw - yi, n - ni
+        delta = math.log((yi + yw) / (ni + n - yi - yw)) - math.log((yo + yw) / (no + n - yo - yw))
+        assert abs(z - delta / math.sqrt(1 / (yi + yw) + 1 / (yo + yw))) < 1e-9
+    top_en = [w for (g, w), _ in sorted(got.items(), key=lambda kv: -kv[1]) if g == "en"]
+    assert top_en[0] == "fox"

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
+
 LANG = ("lang_code",)
 
 
@@ -49,6 +51,40 @@ def word_spread(counts: DataFrame, min_groups: int = 2) -> DataFrame:
     )
 
 
+def distinctive_words(counts: DataFrame, k: int = 10, by: str = "lang_code") -> DataFrame:
+    """The ``k`` words most over-represented in each group against all the
+    others: group, rank, word, freq and z.
+
+    z is the log-odds ratio with an informative Dirichlet prior (Monroe,
+    Colaresi and Quinn, "Fightin' Words", Political Analysis 2008), divided
+    by its standard deviation; the prior for a word is its count over all
+    groups.  Word totals come from one aggregate joined back on the word;
+    group totals are one row per group.
+    """
+    word_totals = counts.groupBy("word").agg(F.sum("freq").alias("_yw"))
+    # One row per group; the grand total is summed over those few rows.
+    group_totals = counts.groupBy(by).agg(F.sum("freq").alias("_ni"))
+    group_totals = group_totals.withColumn("_n", F.sum("_ni").over(Window.partitionBy()))
+    df = counts.join(word_totals, "word").join(broadcast_if_small(group_totals, MAX_BROADCAST_CONFIG_ROWS), by)
+    y_in = F.col("freq")
+    prior = F.col("_yw")
+    y_out = F.col("_yw") - F.col("freq")
+    n_in = F.col("_ni")
+    n_out = F.col("_n") - F.col("_ni")
+    a0 = F.col("_n")
+    delta = F.log((y_in + prior) / (n_in + a0 - y_in - prior)) - F.log(
+        (y_out + prior) / (n_out + a0 - y_out - prior)
+    )
+    z = delta / F.sqrt(1 / (y_in + prior) + 1 / (y_out + prior))
+    scored = df.select(by, "word", "freq", z.alias("z"))
+    w = Window.partitionBy(by).orderBy(F.desc("z"), F.asc("word"))
+    return (
+        scored.withColumn("rank", F.row_number().over(w).cast("long"))
+        .where(F.col("rank") <= k)
+        .select(by, "rank", "word", "freq", "z")
+    )
+
+
 # ------------------------------------------------------------------ Zipf fit
 
 # Terms k < _EXACT_TERMS of sum k^-s are added exactly; the rest of the sum

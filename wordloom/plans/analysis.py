@@ -49,6 +49,12 @@ def word_language_spread(spark: SparkSession, root: str) -> DataFrame:
     return stats.word_spread(lines_jobs.language_counts(spark, root)).select("word", "languages", "freq")
 
 
+def keyword_distinctiveness_by_language(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` content words most characteristic of each language against
+    the other languages (log-odds z-scores)."""
+    return stats.distinctive_words(lines_jobs.language_counts(spark, root), k)
+
+
 def zipf_exponent_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Maximum-likelihood Zipf exponent of each language's ranking."""
     return stats.zipf_exponent(lines_jobs.language_counts(spark, root), LANG)

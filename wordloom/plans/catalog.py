@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "word_length_distribution_by_language": analysis.word_length_distribution_by_language,
     "word_language_spread": analysis.word_language_spread,
     "zipf_exponent_by_language": analysis.zipf_exponent_by_language,
+    "keyword_distinctiveness_by_language": analysis.keyword_distinctiveness_by_language,
     "stopword_removal_rate_by_language": analysis.stopword_removal_rate_by_language,
     # sketches
     "approx_vocabulary_size_by_language": analysis.approx_vocabulary_size_by_language,
