@@ -22,7 +22,7 @@ from wordloom.sources import files as src_files
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
-from wordloom.storage import shared_path
+from wordloom.storage import location_key, shared_path
 
 LANG = ("lang_code",)
 
@@ -161,7 +161,7 @@ def language_report_from_files(
     and total_words, computed from the written table.  Fails naming the
     language when its directory or stopword list is missing, and naming the
     file on invalid UTF-8."""
-    out = out_dir or shared_path(spark, "language_report_from_files")
+    out = out_dir or shared_path(spark, "language_report_from_files", location_key(root))
     requested = _requested(spark, root, codes)
     lists = src_stop.lists_by_file(tables.stopword_entries(spark, root), tables.languages(spark, root))
     _require_lists(requested.select("lang_code"), lists)

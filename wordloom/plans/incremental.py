@@ -17,7 +17,6 @@ no new files, so no file is ever lost or counted twice.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -31,7 +30,7 @@ from wordloom.sources import files as src_files
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
-from wordloom.storage import shared_path
+from wordloom.storage import location_key, shared_path
 
 LANG = ("lang_code",)
 RUNS_SCHEMA = T.StructType(
@@ -67,6 +66,8 @@ def last_run(spark: SparkSession, store: str) -> tuple[int, datetime | None]:
 def stored_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored table as of the newest finished run."""
     version, _ = last_run(spark, store)
+    if version == 0:
+        return spark.createDataFrame([], "lang_code string, word string, freq bigint")
     table = spark.read.parquet(f"{store}/table")
     return table.where(F.col("version") == version).drop("version").select("lang_code", "word", "freq")
 
@@ -138,8 +139,7 @@ def pending_cutoffs(spark: SparkSession, root: str, store: str, steps: int = 4)
 def store_for(spark: SparkSession, root: str) -> str:
     """Default store of a file table: below the shared checkpoint folder,
     one per input location."""
-    key = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    return shared_path(spark, "incremental_frequencies", key)
+    return shared_path(spark, "incremental_frequencies", location_key(root))
 
 
 def incremental_frequencies_from_new_files(

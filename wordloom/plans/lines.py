@@ -25,7 +25,7 @@ from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_sma
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
-from wordloom.storage import shared_path
+from wordloom.storage import location_key, shared_path
 
 LANG = ("lang_code",)
 
@@ -128,7 +128,7 @@ def sink_frequencies(spark: SparkSession, root: str, out_dir: str | None = None)
     """Write the full per-language frequency table, partitioned by
     lang_code, to ``out_dir`` (default: below the shared checkpoint folder),
     replacing earlier content; return the written table read back."""
-    out = out_dir or shared_path(spark, "sink_frequencies")
+    out = out_dir or shared_path(spark, "sink_frequencies", location_key(root))
     sinks.write_frequencies(language_counts(spark, root), out)
     return spark.read.parquet(out).select("lang_code", "word", "freq")
 
@@ -136,7 +136,7 @@ def sink_frequencies(spark: SparkSession, root: str, out_dir: str | None = None)
 def sink_report(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """Write the text report to ``out_dir`` (default: below the shared
     checkpoint folder) and return it read back as (line_no, line)."""
-    out = out_dir or shared_path(spark, "sink_report")
+    out = out_dir or shared_path(spark, "sink_report", location_key(root))
     sinks.write_report(report_lines(spark, root, k), out)
     return sinks.read_report(spark, out)
 

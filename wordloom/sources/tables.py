@@ -44,8 +44,10 @@ def stopword_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_files(spark: SparkSession, root: str) -> DataFrame:
     """Stored files: file_id, lang_dir, rel_path, content, size_bytes,
-    modified_at."""
-    return read_table(spark, root, "corpus_files")
+    modified_at.
+
+    Spread over the default parallelism when stored in fewer splits."""
+    return spread(read_table(spark, root, "corpus_files"))
 
 
 def line_arrivals(spark: SparkSession, root: str) -> DataFrame:

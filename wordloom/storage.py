@@ -8,6 +8,8 @@ executor costs only recomputation of unfinished tasks.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<spark.checkpoint.dir>/wordloom``."""
     return "/".join([checkpoint_root(spark), "wordloom", *parts])
+
+
+def location_key(location: str) -> str:
+    """A short stable name for an input location, so that default outputs
+    of runs over different inputs never share a folder."""
+    return hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
