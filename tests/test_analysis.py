@@ -61,7 +61,7 @@ def test_misra_gries_bounds_on_skewed_partitions(spark):
             assert w in est
 
 
-def test_approx_top_words_within_contract_bounds(spark, medium):
+def test_approx_top_words_within_stated_bounds(spark, medium):
     got = analysis.approx_top_words_by_language(spark, medium).collect()
     counts = lines_jobs.language_counts(spark, medium)
     exact = {(r.lang_code, r.word): r.freq for r in counts.collect()}
