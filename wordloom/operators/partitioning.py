@@ -3,9 +3,9 @@
 A Parquet file is split by row groups, so a small table written as a single
 row group is read by one task, and the CPU-heavy text work (regex cleaning,
 splitting) then runs on one core.  ``spread`` redistributes such an input
-over the cluster's default parallelism.  An input that already has at least
-that many splits -- any large table -- is returned unchanged, so no raw
-text is shuffled at scale.
+over the cluster's default parallelism.  An input with at least half that
+many splits -- any large table -- is returned unchanged, so no raw text is
+shuffled at scale.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the
-    context's default parallelism), by a round-robin repartition only when
-    it has fewer."""
+    """``df`` spread round-robin over ``min_partitions`` partitions
+    (default: the context's default parallelism) when it has fewer than
+    half as many; otherwise ``df`` unchanged."""
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

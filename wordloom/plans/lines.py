@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import normalize_language
 from wordloom.operators import frequency as freq
 from wordloom.operators import sinks, tokens
 from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
@@ -230,7 +231,7 @@ def filter_languages(spark: SparkSession, root: str, codes: Iterable[str] | None
         requested = broadcast_if_small(
             langs.where(F.col("in_run")).select(F.col("lang_code").alias("_code")), MAX_BROADCAST_CONFIG_ROWS
         )
-        norm = lines.withColumn("lang_code", F.lower(F.trim("lang")))
+        norm = lines.withColumn("lang_code", normalize_language("lang"))
         kept = norm.join(requested, norm["lang_code"] == requested["_code"], "left_semi")
     else:
         kept = src_lines.filter_languages(lines, codes)
