@@ -47,7 +47,8 @@ def test_misra_gries_bounds_on_skewed_partitions(spark):
         words.append(("xx", f"w{k}"))
     df = spark.createDataFrame(words, "lang_code string, word string").repartition(7)
     capacity = 50
-    est = {r.word: r.freq_estimate for r in sketches.approx_top_words(df, 10, capacity=capacity).collect()}
+    # Small folds: every task prunes many times.
+    est = {r.word: r.freq_estimate for r in sketches.approx_top_words(df, 10, capacity=capacity, fold_rows=300).collect()}
     exact = {}
     for _, w in words:
         exact[w] = exact.get(w, 0) + 1

@@ -4,10 +4,10 @@
   per-task partial sketches; the vocabulary is never shuffled.
 * Quantiles of per-word counts: ``percentile_approx`` (a mergeable
   quantile summary) over the counts table.
-* Frequent words: Misra-Gries summaries.  Every task keeps at most
-  ``2 x capacity`` counters per group while it streams through its words
-  and ships only those, so the shuffle carries at most
-  ``tasks x groups x 2 x capacity`` rows instead of the vocabulary.  Summaries
+* Frequent words: Misra-Gries summaries.  Every task folds its words into
+  at most ``capacity`` counters per group, a large chunk of words at a
+  time, and ships only those, so the shuffle carries at most
+  ``tasks x groups x capacity`` rows instead of the vocabulary.  Summaries
   from different tasks are merged by adding counters (Agarwal et al.,
   "Mergeable Summaries", PODS 2012).
 """
@@ -47,46 +47,81 @@ def approx_count_quantiles(
     return out.select(*by, *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(keys: list[str], capacity: int):
+# Words collected from Arrow batches before they are folded into the
+# summary; each fold is one vectorised group-by over at most this many rows
+# plus the kept counters.
+FOLD_ROWS = 500_000
+
+
+def _misra_gries(keys: list[str], capacity: int, fold_rows: int = FOLD_ROWS):
     """Per-task Misra-Gries summary over Arrow batches of (keys..., word).
 
     Emits (keys..., word, count, slack) rows: one per kept counter with
     slack 0, and one per group with word null, count 0 and slack equal to
     the total amount subtracted from that group's counters in this task.
+    Every counter under-counts its word by at most the group's slack, and a
+    word without a counter occurred at most that often in the task.
+
+    Everything the executors run is defined inside this function, so it
+    travels with the task and needs no import of this package there.
     """
 
+    def _prune(counters: pd.DataFrame, keys: list[str], capacity: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """Cut every group down to ``capacity`` counters: subtract the group's
+        (capacity + 1)-th largest count from all its counters and drop those
+        left at zero or below.  Returns the counters and the amount cut per
+        group."""
+        ordered = counters.sort_values(
+            [*keys, "count"], ascending=[True] * len(keys) + [False], na_position="first", kind="stable"
+        )
+        position = ordered.groupby(keys, sort=False, dropna=False).cumcount()
+        cut = ordered.loc[position == capacity, [*keys, "count"]].rename(columns={"count": "cut"})
+        if cut.empty:
+            return counters, cut
+        merged = ordered.merge(cut, on=keys, how="left")
+        merged["count"] = merged["count"] - merged["cut"].fillna(0).astype("int64")
+        return merged.loc[merged["count"] > 0, [*keys, "word", "count"]], cut
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: pd.Series | None = None
-        slack: pd.Series | None = None
+        counters = pd.DataFrame(columns=[*keys, "word", "count"])
+        slack: list[pd.DataFrame] = []
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
+
+        def fold() -> None:
+            nonlocal counters, pending, pending_rows
+            fresh = pd.concat(pending, ignore_index=True).groupby([*keys, "word"], dropna=False).size()
+            fresh = fresh.rename("count").reset_index()
+            both = pd.concat([counters, fresh], ignore_index=True)
+            both["count"] = both["count"].astype("int64")
+            summed = both.groupby([*keys, "word"], dropna=False, sort=False)["count"].sum().reset_index()
+            counters, cut = _prune(summed, keys, capacity)
+            if not cut.empty:
+                slack.append(cut)
+            pending, pending_rows = [], 0
+
         for batch in batches:
             if batch.empty:
                 continue
-            counts = batch.groupby(keys + ["word"], sort=False, dropna=False).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            # Prune only when a group holds twice the capacity: each prune
-            # then removes at least (capacity + 1) * cut from the counters,
-            # which keeps the slack bound, and happens rarely.
-            sizes = summary.groupby(level=keys, dropna=False).size()
-            if (sizes > 2 * capacity).any():
-                order = summary.groupby(level=keys, dropna=False).rank(method="first", ascending=False)
-                cut = summary[order == capacity + 1].droplevel("word")
-                cut.name = "cut"
-                aligned = cut.reindex(summary.index.droplevel("word")).fillna(0).to_numpy()
-                summary = summary - aligned
-                summary = summary[summary > 0]
-                slack = cut if slack is None else slack.add(cut, fill_value=0)
+            pending.append(batch[[*keys, "word"]])
+            pending_rows += len(batch)
+            if pending_rows >= fold_rows:
+                fold()
+        if pending:
+            fold()
         frames = []
-        if summary is not None and len(summary):
-            kept = summary.rename("count").reset_index()
+        if len(counters):
+            kept = counters.copy()
             kept["slack"] = 0
             frames.append(kept)
-        if slack is not None and len(slack):
-            s = slack.rename("slack").reset_index()
-            s["word"] = None
-            s["count"] = 0
-            frames.append(s)
+        if slack:
+            total = pd.concat(slack, ignore_index=True).groupby(keys, dropna=False)["cut"].sum().reset_index()
+            total = total.rename(columns={"cut": "slack"})
+            total["word"] = None
+            total["count"] = 0
+            frames.append(total)
         if frames:
-            out = pd.concat(frames, ignore_index=True)[keys + ["word", "count", "slack"]]
+            out = pd.concat(frames, ignore_index=True)[[*keys, "word", "count", "slack"]]
             out["count"] = out["count"].astype("int64")
             out["slack"] = out["slack"].astype("int64")
             yield out
@@ -99,6 +134,7 @@ def approx_top_words(
     k: int = 10,
     by: Sequence[str] = LANG,
     capacity: int = 2000,
+    fold_rows: int = FOLD_ROWS,
 ) -> DataFrame:
     """Estimated top ``k`` words per group: group columns, rank, word,
     freq_estimate.
@@ -117,9 +153,9 @@ def approx_top_words(
             T.StructField("slack", T.LongType()),
         ]
     )
-    partial = words.select(*keys, "word").mapInPandas(_misra_gries(keys, capacity), schema)
+    partial = words.select(*keys, "word").mapInPandas(_misra_gries(keys, capacity, fold_rows), schema)
     # One aggregate merges the counters (word set) and the slack (word null).
-    # It holds at most tasks x groups x 2 x capacity rows; checkpointing it
+    # It holds at most tasks x groups x capacity rows; checkpointing it
     # makes both halves below read one copy, so the summaries are built once.
     merged = (
         partial.groupBy(*keys, "word")
