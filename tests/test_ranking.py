@@ -61,3 +61,14 @@ def test_summary_total_is_sum_of_counts(spark):
     got = {r.lang_code: r.total_words for r in freq.summarize(counts, 10, ("lang_code",)).collect()}
     want = {r.lang_code: r.t for r in counts.groupBy("lang_code").agg(F.sum("freq").alias("t")).collect()}
     assert got == want
+
+
+def test_running_totals_match_window_sums(spark):
+    rows = [(g, i, (i * 7) % 5 + 1) for g in ("a", "b", "c") for i in range(200)] + [("d", 0, 9)]
+    df = spark.createDataFrame(rows, "g string, i long, w long")
+    got = sorted(
+        (r.g, r.i, r.running) for r in freq.running_totals(df, ("g",), [F.desc("i")], weight=F.col("w"), partitions=7).collect()
+    )
+    win = Window.partitionBy("g").orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, 0)
+    want = sorted((r.g, r.i, r.s) for r in df.withColumn("s", F.sum("w").over(win)).collect())
+    assert got == want

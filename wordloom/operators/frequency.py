@@ -16,10 +16,10 @@ Scale notes:
 * ``top_words`` filters ``row_number() <= k``; Spark plans this as a
   ``WindowGroupLimit`` before the shuffle, so each map task ships at most
   ``k`` rows per group and a large group never lands whole in one task.
-* ``rank_words`` numbers whole vocabularies without a per-group window:
-  it range-partitions the counts over all tasks, numbers rows inside each
-  task, and adds per-task offsets computed from a small table of task
-  spans.
+* ``rank_words`` numbers whole vocabularies without a per-group window
+  (see ``running_totals``): it range-partitions the counts over all tasks,
+  numbers rows inside each task, and adds per-task offsets computed from a
+  small table of task spans.
 """
 
 from __future__ import annotations
@@ -82,45 +82,71 @@ def top_words(counts: DataFrame, k: int = 10, by: Sequence[str] = ("lang_code",)
     )
 
 
-def rank_words(
-    counts: DataFrame,
-    by: Sequence[str] = ("lang_code",),
+def running_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    weight: Column | None = None,
     partitions: int | None = None,
+    name: str = "running",
 ) -> DataFrame:
-    """Every word of every group with its rank (1, 2, 3, ... per group).
-
-    The counts are range-partitioned on (group, freq desc, word) over
-    ``partitions`` tasks (default: the session's shuffle partitions) and
-    sorted within each task, then checkpointed so that the numbering below
-    reads one fixed copy.  A group may span many tasks; its rows in a task
-    are numbered from the task's first row, and the number of the group's
-    rows in earlier tasks is added.  That offset table has one row per
-    (task, group) pair, so no task ever holds a whole group.
+    """``df`` plus column ``name``: per group of ``by``, the sum of
+    ``weight`` (default 1, giving a row number) over the group's rows up to
+    and including this one in ``order``, which must be a total order within
+    a group.
+
+    Computed without a per-group window: the rows are range-partitioned on
+    (group, order) over ``partitions`` tasks (default: the session's
+    shuffle partitions) and checkpointed, so both passes below read one
+    copy; sums are taken within each (task, group) piece, and the group's
+    total in earlier tasks is added from a small table with one row per
+    (task, group) pair.  No task ever holds a whole group.  Row numbers
+    (no ``weight``) come from each row's position in its sorted task, with
+    no further shuffle; weighted sums use a window over the pieces.
     """
-    spark = counts.sparkSession
-    df, keys = _keys(counts, by)
+    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*[F.asc(c) for c in keys], *rank_order()]
-    indexed = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    spans = indexed.groupBy("_task", *keys).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
+    keyed, keys = _keys(df, by)
+    full_order = [*[F.asc(c) for c in keys], *order]
+    ranged = keyed.repartitionByRange(n, *full_order)
+    if weight is None:
+        pieces = (
+            ranged.sortWithinPartitions(*full_order)
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+        spans = pieces.groupBy("_task", *keys).agg(
+            F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_piece")
+        )
+        within = F.col("_row") - F.col("_first") + 1
+        helper = ["_row", "_first"]
+    else:
+        pieces = ranged.withColumn("_w", weight).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+        spans = pieces.groupBy("_task", *keys).agg(F.sum("_w").alias("_piece"), F.lit(0).alias("_first"))
+        frame = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        within = F.sum("_w").over(frame)
+        helper = ["_w", "_first"]
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_piece").over(earlier), F.lit(0)))
     spans = broadcast_if_small(spans.select("_task", *keys, "_first", "_before"), MAX_BROADCAST_SPANS)
-    ranked = indexed.join(spans, ["_task", *keys]).select(
-        *keys,
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long").alias("rank"),
-        "word",
-        "freq",
+    out = (
+        pieces.join(spans, ["_task", *keys])
+        .withColumn(name, F.col("_before") + within)
+        .drop("_task", "_before", *helper)
     )
-    return _drop_all(ranked)
+    return _drop_all(out)
+
+
+def rank_words(
+    counts: DataFrame,
+    by: Sequence[str] = ("lang_code",),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Every word of every group with its rank (1, 2, 3, ... per group),
+    frequency descending then word, by :func:`running_totals`."""
+    ranked = running_totals(counts, by, rank_order(), partitions=partitions, name="rank")
+    return ranked.select(*by, F.col("rank").cast("long").alias("rank"), "word", "freq")
 
 
 def pack_top_words(top: DataFrame, by: Sequence[str] = ("lang_code",)) -> DataFrame:

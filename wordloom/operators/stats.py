@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.frequency import running_totals
 from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 
 LANG = ("lang_code",)
@@ -144,14 +145,16 @@ def zipf_exponent(
     ``-s * sum_r c_r ln r - N ln H(V, s)``.  The first sum depends only on
     the frequency spectrum: the words of frequency c occupy a contiguous
     block of ranks, whose log-sum is a difference of log-gamma values, so
-    it is computed from the small spectrum table, never from a ranking of
-    the whole vocabulary.  The likelihood is concave in s; it is maximised
+    it is computed from the spectrum table (one row per distinct
+    frequency), never from a ranking of the whole vocabulary.  The likelihood is concave in s; it is maximised
     on a coarse grid over [low, high] and then on a fine grid around the
     best coarse point.  Groups with fewer than two words get no row.
     """
     spectrum = counts.groupBy(*by, "freq").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy(*by).orderBy(F.desc("freq")).rowsBetween(Window.unboundedPreceding, -1)
-    spectrum = spectrum.withColumn("_start", F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1)
+    # Words of higher frequency come first; running_totals adds them up
+    # without holding a whole spectrum in one task.
+    spectrum = running_totals(spectrum, by, [F.desc("freq")], weight=F.col("_n"), name="_through")
+    spectrum = spectrum.withColumn("_start", F.col("_through") - F.col("_n") + 1)
     block = F.col("freq") * (_log_gamma(F.col("_start") + F.col("_n")) - _log_gamma(F.col("_start")))
     stats = (
         spectrum.groupBy(*by)
