@@ -55,23 +55,46 @@ def test_running_counts_count_each_message_once(spark):
     assert got == {("en", "fox"): 2, ("en", "late"): 1, ("en", "owl"): 1, ("de", "katze"): 1}
 
 
-def test_landing_keeps_earliest_copy_and_quarantines_late(spark):
+def test_landing_keeps_earliest_copy_and_quarantine_holds_late(spark):
     base, stream = _stream(spark, BATCHES)
-    q = jobs.start_landing(stream, f"{base}/landed", f"{base}/ck", quarantine=f"{base}/late")
+    q = jobs.start_landing(stream, f"{base}/landed", f"{base}/ck1")
     q.processAllAvailable()
     q.stop()
     landed = {r.arrival_id: r.arrival_time for r in jobs.read_appended(spark, f"{base}/landed").collect()}
     assert landed == {1: _at(1), 2: _at(2), 3: _at(3), 4: _at(40), 5: _at(51)}
+    q = jobs.start_quarantine(stream, f"{base}/late", f"{base}/ck2")
+    q.processAllAvailable()
+    q.stop()
     late = jobs.read_appended(spark, f"{base}/late").collect()
     assert [(r.arrival_id, r.delay_us) for r in late] == [(4, 220 * 60 * 1_000_000)]
 
 
-def test_landing_replay_of_a_batch_writes_nothing_twice(spark):
+def test_landing_restart_adds_each_message_once(spark):
     base, stream = _stream(spark, BATCHES[:1])
-    batch = spark.createDataFrame(BATCHES[0], SCHEMA)
-    jobs.land_batch(batch, 0, f"{base}/landed")
-    jobs.land_batch(batch, 0, f"{base}/landed")
-    assert jobs.read_appended(spark, f"{base}/landed").count() == 3
+    q = jobs.start_landing(stream, f"{base}/landed", f"{base}/ck")
+    q.processAllAvailable()
+    q.stop()
+    spark.createDataFrame(BATCHES[1], SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    q = jobs.start_landing(stream, f"{base}/landed", f"{base}/ck")
+    q.processAllAvailable()
+    q.stop()
+    ids = [r.arrival_id for r in jobs.read_appended(spark, f"{base}/landed").collect()]
+    assert sorted(ids) == [1, 2, 3, 4, 5]
+
+
+def test_reused_id_counts_its_first_copy_only(spark):
+    # Made-up rows: one id delivered with two different texts; the earlier
+    # delivery, in the same batch, is the message.
+    rows = [
+        (7, "feed-a", "en", "second fox", _at(0), _at(9)),
+        (7, "feed-b", "de", "erste katze", _at(1), _at(2)),
+    ]
+    base, stream = _stream(spark, [rows])
+    q = jobs.start_running_word_counts(stream, _stop(spark), f"{base}/out", f"{base}/ck")
+    q.processAllAvailable()
+    q.stop()
+    got = {(r.lang_code, r.word): r.freq for r in jobs.read_published(spark, f"{base}/out").collect()}
+    assert got == {("de", "erste"): 1, ("de", "katze"): 1}
 
 
 def test_windowed_counts_drop_late_messages(spark):

@@ -2,16 +2,15 @@
 
 Input: a streaming DataFrame of messages with arrival_id, channel, lang,
 text, event_time and arrival_time, arriving roughly in arrival_time order.
-A message may be delivered more than once; every copy carries the same
-channel, lang, text and event_time, and later copies have later
-arrival_times.  ``lang`` is used as given; messages with null lang add no
-words.
+A message is one arrival_id, and it is its earliest-arriving copy: later
+deliveries of the same id are ignored, whatever they hold.  ``lang`` is used
+as given; messages with null lang add no words.
 
-Exactly-once rests on two things: Spark's checkpoint (offsets plus operator
-state, in the folder passed as ``checkpoint``), and sinks that are either
-Spark's file sink (which commits each batch once) or ``foreachBatch``
-writers that overwrite the output of their own ``batch_id`` only, so a
-replayed batch replaces, never adds to, what it wrote before.
+Exactly-once rests on Spark's checkpoint (offsets plus operator state, in
+the folder passed as ``checkpoint``) and on sinks that commit each batch
+once: Spark's file sink, or ``foreachBatch`` writers that overwrite the
+output of their own ``batch_id`` only, so a replayed batch replaces, never
+adds to, what it wrote before.
 
 Published tables
 ----------------
@@ -27,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wordloom.functions.text import words_array
 from wordloom.operators import frequency as freq
@@ -40,31 +40,64 @@ MESSAGE_COLUMNS = ["arrival_id", "channel", "lang", "text", "event_time", "arriv
 # ---------------------------------------------------------------- transforms
 
 
-def distinct_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
-    """One copy per arrival_id (Spark's streaming deduplication).
+def first_copies(messages: DataFrame, retention_ms: int | None = None) -> DataFrame:
+    """The earliest-arriving copy of every arrival_id, emitted once.
+
+    A stateful operator keyed by arrival_id (``applyInPandasWithState``):
+    in the first batch that holds an id it emits the copy with the smallest
+    arrival_time and remembers the id; later copies are dropped.  Copies
+    within one batch are compared, so the result does not depend on how
+    arrivals are cut into batches.  Only the id's "seen" flag is kept.
+    Without ``retention_ms`` every id is remembered; with one an id is
+    forgotten after that many milliseconds of processing time without a new
+    copy, which bounds state, and a copy arriving later than that would
+    count as a new message.
+    """
+    schema = messages.select(*MESSAGE_COLUMNS).schema
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if retention_ms else GroupStateTimeout.NoTimeout
+
+    def keep_first(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        best = None
+        for frame in frames:
+            if len(frame) == 0:
+                continue
+            candidate = frame.loc[[frame["arrival_time"].idxmin()]]
+            if best is None or candidate["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
+                best = candidate
+        if retention_ms:
+            state.setTimeoutDuration(retention_ms)
+        if state.exists or best is None:
+            return
+        state.update((True,))
+        yield best
 
-    Without ``retention`` every id seen is remembered, so no duplicate is
-    ever counted twice.  With a retention such as ``"7 days"``, state is
-    evicted once the event-time watermark passes, bounding state size; a
-    copy delivered more than ``retention`` after a newer message's
-    event_time is then dropped as late.  Which copy is kept is not defined;
-    the counting jobs only use fields that all copies share."""
-    if retention:
-        return messages.withWatermark("event_time", retention).dropDuplicates(["arrival_id", "event_time"])
-    return messages.dropDuplicates(["arrival_id"])
+    return (
+        messages.select(*MESSAGE_COLUMNS)
+        .groupBy("arrival_id")
+        .applyInPandasWithState(keep_first, schema, "seen boolean", "append", timeout)
+    )
 
 
 def message_words(messages: DataFrame, stopwords: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Content words of messages with a language: keep, lang_code, word."""
-    tagged = messages.where(F.col("lang").isNotNull()).withColumn("lang_code", F.col("lang"))
+    """Content words of messages with a language: keep, lang_code, word.
+
+    A message without a language yields no words; it is not filtered out,
+    so that every message still reaches an event-time watermark defined
+    upstream (Catalyst would push such a filter below the watermark)."""
+    tagged = messages.withColumn("lang_code", F.col("lang")).withColumn(
+        "text", F.when(F.col("lang").isNotNull(), F.col("text"))
+    )
     words = tokens.explode_words(tagged, [*keep, "lang_code"], with_pos=False)
     stop = broadcast_if_small(stopwords.select("lang_code", "word"), MAX_BROADCAST_STOPWORDS)
     return words.join(stop, ["lang_code", "word"], "left_anti")
 
 
-def running_word_counts(messages: DataFrame, stopwords: DataFrame, retention: str | None = None) -> DataFrame:
-    """Streaming (lang_code, word, freq) over distinct messages."""
-    words = message_words(distinct_messages(messages, retention), stopwords)
+def running_word_counts(messages: DataFrame, stopwords: DataFrame, retention_ms: int | None = None) -> DataFrame:
+    """Streaming (lang_code, word, freq) over the messages (first copies)."""
+    words = message_words(first_copies(messages, retention_ms), stopwords)
     return freq.word_counts(words, LANG)
 
 
@@ -73,21 +106,19 @@ def windowed_word_counts(
     stopwords: DataFrame,
     max_delay: str = "2 hours",
     window: str = "1 hour",
+    retention_ms: int | None = None,
 ) -> DataFrame:
     """Streaming (lang_code, window_start, window_end, word, freq) per
     tumbling window of event_time, counting only messages whose first copy
     arrived at most ``max_delay`` after it was written.
 
-    A copy later than ``max_delay`` is dropped before deduplication; since
-    copies only get later, that equals judging each message by its first
-    copy.  The event-time watermark lags by ``max_delay``, so no kept
-    message is ever behind it, and a window is emitted once, when the
-    watermark passes its end."""
-    on_time = messages.where(
-        F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {max_delay}")
-    )
-    distinct = on_time.withWatermark("event_time", max_delay).dropDuplicates(["arrival_id", "event_time"])
-    words = message_words(distinct, stopwords, keep=("event_time",))
+    The event-time watermark lags the newest kept message by ``max_delay``.
+    Arrivals come in arrival order, so every kept message was written after
+    the watermark of the batches before it and is never dropped as late; a
+    window is emitted once, when the watermark passes its end."""
+    watermarked = first_copies(messages, retention_ms).withWatermark("event_time", max_delay)
+    on_time = watermarked.where(F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {max_delay}"))
+    words = message_words(on_time, stopwords, keep=("event_time",))
     counts = words.groupBy(F.window("event_time", window).alias("w"), "lang_code", "word").agg(
         F.count(F.lit(1)).alias("freq")
     )
@@ -102,9 +133,9 @@ def windowed_word_counts(
 
 def channel_hour_volume(messages: DataFrame, stopwords: DataFrame, window: str = "1 hour") -> DataFrame:
     """Streaming (channel, window_start, messages, content_words): every
-    distinct message counts, however late, and null-lang messages count as
-    messages without words."""
-    distinct = distinct_messages(messages)
+    message counts, however late, and null-lang messages count as messages
+    without words."""
+    distinct = first_copies(messages)
     exploded = distinct.select(
         "channel", "event_time", "lang", F.posexplode_outer(words_array("text")).alias("_pos", "word")
     )
@@ -121,22 +152,16 @@ def channel_hour_volume(messages: DataFrame, stopwords: DataFrame, window: str =
     return out.select("channel", F.col("w.start").alias("window_start"), "messages", "content_words")
 
 
-# ---------------------------------------------------------- batch operations
-
-
-def earliest_copies(batch: DataFrame) -> DataFrame:
-    """Within one batch, the earliest-arriving copy of each arrival_id."""
-    first = F.min_by(F.struct(*[c for c in MESSAGE_COLUMNS if c != "arrival_id"]), "arrival_time")
-    return batch.groupBy("arrival_id").agg(first.alias("_m")).select("arrival_id", "_m.*")
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a table that has not been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def late_messages(messages: DataFrame, max_delay_us: int = 2 * 3600 * 1_000_000) -> DataFrame:
+    """Messages whose first copy arrived more than ``max_delay_us``
+    microseconds after it was written, with that delay."""
+    delay = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    return (
+        first_copies(messages)
+        .withColumn("delay_us", delay)
+        .where(F.col("delay_us") > max_delay_us)
+        .select("arrival_id", "channel", "lang", "event_time", "arrival_time", "delay_us")
+    )
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -149,46 +174,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def land_batch(
-    batch: DataFrame,
-    batch_id: int,
-    landed_path: str,
-    quarantine_path: str | None = None,
-    max_delay_us: int | None = None,
-) -> None:
-    """Append the messages of one batch that were never landed before.
-
-    Copies within the batch are reduced to the earliest; ids already landed
-    by earlier batches are dropped with an anti-join restricted to the
-    event_time range of the batch (all copies share their event_time, so
-    an older copy lies in that range).  With ``quarantine_path``, new
-    messages whose first copy arrived more than ``max_delay_us`` after it
-    was written are also written there, with their delay."""
-    spark = batch.sparkSession
-    firsts = earliest_copies(batch)
-    landed = _existing(spark, landed_path)
-    if landed is not None:
-        bounds = batch.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()[0]
-        if bounds["lo"] is not None:
-            seen = landed.where(
-                (F.col("batch_id") < batch_id)
-                & (F.col("event_time") >= F.lit(bounds["lo"]))
-                & (F.col("event_time") <= F.lit(bounds["hi"]))
-            ).select("arrival_id")
-            firsts = firsts.join(seen, "arrival_id", "left_anti")
-    firsts = firsts.select(*MESSAGE_COLUMNS)
-    _write_batch(firsts, landed_path, batch_id)
-    if quarantine_path is not None:
-        written = spark.read.parquet(landed_path).where(F.col("batch_id") == batch_id).drop("batch_id")
-        delay = F.unix_micros("arrival_time") - F.unix_micros("event_time")
-        late = written.withColumn("delay_us", delay).where(F.col("delay_us") > max_delay_us)
-        _write_batch(
-            late.select("arrival_id", "channel", "lang", "event_time", "arrival_time", "delay_us"),
-            quarantine_path,
-            batch_id,
-        )
-
-
 # ------------------------------------------------------------------- queries
 
 
@@ -205,12 +190,12 @@ def start_running_word_counts(
     stopwords: DataFrame,
     out: str,
     checkpoint: str,
-    retention: str | None = None,
+    retention_ms: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-language word counts current; publish the full table
     after each batch as a snapshot under ``out``."""
-    counts = running_word_counts(messages, stopwords, retention)
+    counts = running_word_counts(messages, stopwords, retention_ms)
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -233,12 +218,12 @@ def start_running_top_words(
     out: str,
     checkpoint: str,
     k: int = 10,
-    retention: str | None = None,
+    retention_ms: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-language counts in state and publish the top ``k`` of each
     language after each batch."""
-    counts = running_word_counts(messages, stopwords, retention)
+    counts = running_word_counts(messages, stopwords, retention_ms)
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -283,29 +268,37 @@ def start_channel_hour_volume(
     return writer.foreachBatch(_snapshot_writer(out)).start()
 
 
+def _append_to(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.outputMode("append").format("parquet").option("path", out).option(
+        "checkpointLocation", checkpoint
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_landing(
     messages: DataFrame,
     landed: str,
     checkpoint: str,
-    quarantine: str | None = None,
-    max_delay_us: int = 2 * 3600 * 1_000_000,
+    retention_ms: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Land every message once, with its earliest arrival_time; with
-    ``quarantine``, also set aside messages that arrived more than
-    ``max_delay_us`` microseconds after they were written."""
+    """Append every message to the Parquet table ``landed`` once, as its
+    earliest copy (Spark's file sink commits each batch once)."""
+    return _append_to(first_copies(messages, retention_ms), landed, checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            land_batch(batch, batch_id, landed, quarantine, max_delay_us)
-        finally:
-            batch.unpersist()
 
-    writer = messages.writeStream.option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.foreachBatch(write).start()
+def start_quarantine(
+    messages: DataFrame,
+    quarantine: str,
+    checkpoint: str,
+    max_delay_us: int = 2 * 3600 * 1_000_000,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append every message that arrived more than ``max_delay_us`` after
+    it was written to the Parquet table ``quarantine``, once."""
+    return _append_to(late_messages(messages, max_delay_us), quarantine, checkpoint, trigger)
 
 
 # ------------------------------------------------------------------- readers
@@ -320,5 +313,5 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
-    """Every row appended to a per-batch table, batch column dropped."""
-    return spark.read.parquet(out).drop("batch_id")
+    """Every row appended to a table by a streaming file sink."""
+    return spark.read.parquet(out)
