@@ -57,3 +57,10 @@ def test_ranks_are_one_to_n_per_language(spark, small):
     stats = ranked.groupBy("lang_code").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi"), F.count("*").alias("n"))
     for r in stats.collect():
         assert r.lo == 1 and r.hi == r.n
+
+
+def test_every_job_with_reference_sql_is_in_the_catalog():
+    from wordloom.plans.catalog import JOBS
+    from wordloom.plans.sql import reference_sql
+
+    assert set(reference_sql()) <= set(JOBS)
