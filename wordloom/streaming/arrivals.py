@@ -12,6 +12,13 @@ once: Spark's file sink, or ``foreachBatch`` writers that overwrite the
 output of their own ``batch_id`` only, so a replayed batch replaces, never
 adds to, what it wrote before.
 
+State partitions
+----------------
+Stateful operators keep the number of shuffle partitions a query starts
+with for as long as its checkpoint lives.  The ``start_*`` functions take
+``partitions`` to choose it (see :func:`state_partitions`); size it to the
+state and the cluster, not to the session's batch-job setting.
+
 Published tables
 ----------------
 Jobs that publish "the full table after each batch" write a snapshot per
@@ -21,7 +28,8 @@ one.  Earlier snapshots are kept as history.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -177,6 +185,29 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 # ------------------------------------------------------------------- queries
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` shuffle (and state)
+    partitions.  A streaming query copies the session's settings when it
+    starts and keeps its state partitioning for life, so the setting is
+    changed only while the query starts and restored afterwards."""
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
 def _snapshot_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         table = transform(batch) if transform else batch
@@ -192,6 +223,7 @@ def start_running_word_counts(
     checkpoint: str,
     retention_ms: int | None = None,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-language word counts current; publish the full table
     after each batch as a snapshot under ``out``."""
@@ -199,7 +231,7 @@ def start_running_word_counts(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(_snapshot_writer(out)).start()
+    return _start(writer.foreachBatch(_snapshot_writer(out)), messages.sparkSession, partitions)
 
 
 def top_words_of(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -220,6 +252,7 @@ def start_running_top_words(
     k: int = 10,
     retention_ms: int | None = None,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-language counts in state and publish the top ``k`` of each
     language after each batch."""
@@ -227,7 +260,8 @@ def start_running_top_words(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(_snapshot_writer(out, lambda b: top_words_of(b, k))).start()
+    writer = writer.foreachBatch(_snapshot_writer(out, lambda b: top_words_of(b, k)))
+    return _start(writer, messages.sparkSession, partitions)
 
 
 def start_windowed_word_counts(
@@ -237,19 +271,12 @@ def start_windowed_word_counts(
     checkpoint: str,
     max_delay: str = "2 hours",
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed hour window's counts to the Parquet table
     ``out`` once (Spark's file sink)."""
     counts = windowed_word_counts(messages, stopwords, max_delay)
-    writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _append_to(counts, out, checkpoint, trigger, partitions)
 
 
 def start_channel_hour_volume(
@@ -258,6 +285,7 @@ def start_channel_hour_volume(
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep message and content-word volume per channel and hour; publish
     the full table after each batch."""
@@ -265,16 +293,18 @@ def start_channel_hour_volume(
     writer = volume.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(_snapshot_writer(out)).start()
+    return _start(writer.foreachBatch(_snapshot_writer(out)), messages.sparkSession, partitions)
 
 
-def _append_to(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _append_to(
+    df: DataFrame, out: str, checkpoint: str, trigger: dict | None, partitions: int | None = None
+) -> StreamingQuery:
     writer = df.writeStream.outputMode("append").format("parquet").option("path", out).option(
         "checkpointLocation", checkpoint
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(writer, df.sparkSession, partitions)
 
 
 def start_landing(
@@ -283,10 +313,11 @@ def start_landing(
     checkpoint: str,
     retention_ms: int | None = None,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every message to the Parquet table ``landed`` once, as its
     earliest copy (Spark's file sink commits each batch once)."""
-    return _append_to(first_copies(messages, retention_ms), landed, checkpoint, trigger)
+    return _append_to(first_copies(messages, retention_ms), landed, checkpoint, trigger, partitions)
 
 
 def start_quarantine(
@@ -295,10 +326,11 @@ def start_quarantine(
     checkpoint: str,
     max_delay_us: int = 2 * 3600 * 1_000_000,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every message that arrived more than ``max_delay_us`` after
     it was written to the Parquet table ``quarantine``, once."""
-    return _append_to(late_messages(messages, max_delay_us), quarantine, checkpoint, trigger)
+    return _append_to(late_messages(messages, max_delay_us), quarantine, checkpoint, trigger, partitions)
 
 
 # ------------------------------------------------------------------- readers

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.operators import frequency as freq
 from wordloom.operators import tokens
 from wordloom.sources import files as src_files
-from wordloom.streaming.arrivals import _snapshot_writer
+from wordloom.streaming.arrivals import _snapshot_writer, _start
 
 LANG = ("lang_code",)
 
@@ -40,6 +40,7 @@ def start_file_word_counts(
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the counts in streaming state and publish the full table after
     each batch as a snapshot under ``out``."""
@@ -47,4 +48,4 @@ def start_file_word_counts(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(_snapshot_writer(out)).start()
+    return _start(writer.foreachBatch(_snapshot_writer(out)), arriving.sparkSession, partitions)
