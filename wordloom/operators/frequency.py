@@ -171,11 +171,12 @@ def summarize(
     by: Sequence[str] = ("lang_code",),
     groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Per group: ``top_words`` (first k, in rank order) and ``total_words``.
+    """Per group: ``top_words`` (first k, in rank order), ``total_words``
+    and ``distinct_words``.
 
     The top rows (at most k per group, limited before the shuffle) and the
-    counts are stacked and folded in one aggregate: counts add to the
-    total, top rows to the list.  With ``groups`` (a DataFrame holding the
+    counts are stacked and folded in one aggregate: counts add to the total
+    and to the number of distinct words, top rows to the list.  With ``groups`` (a DataFrame holding the
     ``by`` columns and any extra columns to carry), every listed group gets
     a row, with ``[]`` and 0 when it has no words.  Without it, groups with
     words get a row; an empty ``by`` always gives exactly one row.
@@ -192,6 +193,7 @@ def summarize(
     )
     folds = [
         F.sum(F.when(F.col("_rank").isNull(), F.col("freq"))).cast("long").alias("total_words"),
+        F.count(F.when(F.col("_rank").isNull(), True)).alias("distinct_words"),
         F.sort_array(
             F.collect_list(F.when(F.col("_rank").isNotNull(), F.struct("_rank", "word", "freq")))
         ).alias("_ranked"),
@@ -205,7 +207,9 @@ def summarize(
             F.transform("_ranked", lambda s: F.struct(s["word"].alias("word"), s["freq"].alias("freq"))),
             F.array().cast(TOP_WORDS_TYPE),
         ),
-    ).withColumn("total_words", F.coalesce(F.col("total_words"), F.lit(0)).cast("long"))
+    ).withColumn("total_words", F.coalesce(F.col("total_words"), F.lit(0)).cast("long")).withColumn(
+        "distinct_words", F.coalesce(F.col("distinct_words"), F.lit(0)).cast("long")
+    )
     return result.drop("_ranked")
 
 

@@ -59,11 +59,5 @@ def documents_language_summary(spark: SparkSession, root: str, k: int = 10) -> D
     """Per non-null lang: distinct content words, top ``k`` and total."""
     counts = _counts(spark, root).where(F.col("lang").isNotNull())
     langs = tables.documents(spark, root).where(F.col("lang").isNotNull()).select("lang").distinct()
-    distinct = counts.groupBy("lang").agg(F.count(F.lit(1)).alias("distinct_words"))
     summary = freq.summarize(counts, k, BY, groups=langs)
-    return summary.join(distinct, "lang", "left").select(
-        "lang",
-        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-        "top_words",
-        "total_words",
-    )
+    return summary.select("lang", "distinct_words", "top_words", "total_words")
