@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:45s} {doc[0] if doc else ''}")
         return 0
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"wordloom-{args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
