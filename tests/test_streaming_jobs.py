@@ -131,3 +131,15 @@ def test_running_top_words(spark):
     q.stop()
     got = sorted(tuple(r) for r in jobs.read_published(spark, f"{base}/out").collect())
     assert got == [("de", 1, "katze", 1), ("en", 1, "fox", 2), ("en", 2, "late", 1)]
+
+
+def test_identical_copies_shortcut_gives_the_same_counts(spark):
+    base, stream = _stream(spark, BATCHES)
+    counts = jobs.running_word_counts(stream, _stop(spark), identical_copies=True)
+    q = counts.writeStream.outputMode("complete").format("memory").queryName("identical_copies_counts").option(
+        "checkpointLocation", f"{base}/ck"
+    ).start()
+    q.processAllAvailable()
+    q.stop()
+    got = {(r.lang_code, r.word): r.freq for r in spark.sql("SELECT * FROM identical_copies_counts").collect()}
+    assert got == {("en", "fox"): 2, ("en", "late"): 1, ("en", "owl"): 1, ("de", "katze"): 1}

@@ -48,7 +48,9 @@ MESSAGE_COLUMNS = ["arrival_id", "channel", "lang", "text", "event_time", "arriv
 # ---------------------------------------------------------------- transforms
 
 
-def first_copies(messages: DataFrame, retention_ms: int | None = None) -> DataFrame:
+def first_copies(
+    messages: DataFrame, retention_ms: int | None = None, identical_copies: bool = False
+) -> DataFrame:
     """The earliest-arriving copy of every arrival_id, emitted once.
 
     A stateful operator keyed by arrival_id (``applyInPandasWithState``):
@@ -60,7 +62,15 @@ def first_copies(messages: DataFrame, retention_ms: int | None = None) -> DataFr
     forgotten after that many milliseconds of processing time without a new
     copy, which bounds state, and a copy arriving later than that would
     count as a new message.
+
+    With ``identical_copies`` the caller guarantees that all copies of an id
+    carry the same channel, lang, text and event_time; any copy then serves
+    for counting, and Spark's own streaming deduplication is used, which
+    runs without Python.  (The arrival_time kept is then that of whichever
+    copy came first in processing order.)
     """
+    if identical_copies:
+        return messages.select(*MESSAGE_COLUMNS).dropDuplicates(["arrival_id"])
     schema = messages.select(*MESSAGE_COLUMNS).schema
     timeout = GroupStateTimeout.ProcessingTimeTimeout if retention_ms else GroupStateTimeout.NoTimeout
 
@@ -103,9 +113,14 @@ def message_words(messages: DataFrame, stopwords: DataFrame, keep: tuple[str, ..
     return words.join(stop, ["lang_code", "word"], "left_anti")
 
 
-def running_word_counts(messages: DataFrame, stopwords: DataFrame, retention_ms: int | None = None) -> DataFrame:
+def running_word_counts(
+    messages: DataFrame,
+    stopwords: DataFrame,
+    retention_ms: int | None = None,
+    identical_copies: bool = False,
+) -> DataFrame:
     """Streaming (lang_code, word, freq) over the messages (first copies)."""
-    words = message_words(first_copies(messages, retention_ms), stopwords)
+    words = message_words(first_copies(messages, retention_ms, identical_copies), stopwords)
     return freq.word_counts(words, LANG)
 
 
