@@ -57,41 +57,46 @@ def fingerprint(text: Column, words: int = 4) -> Column:
     return F.arrow_udf(of, "bigint").asNondeterministic()(text)
 
 
-def _block_keys(max_bits: int) -> Column:
-    """All pairs of blocks of ``fp`` with their bits, as an array of keys."""
-    blocks = max_bits + 2
-    cuts = [round(64 * i / blocks) for i in range(blocks + 1)]
-    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])]
-    signed = [int(np.array([a | b], np.uint64).view(np.int64)[0]) for a, b in combinations(masks, 2)]
-    return F.array(*(F.struct(F.lit(i).alias("pair"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)))
+def _signed(values: list[int]) -> list[int]:
+    """Unsigned 64-bit values as the signed ones with the same bits."""
+    return np.array(values, np.uint64).view(np.int64).tolist()
 
 
-def near_links(prints: DataFrame, max_bits: int = 4, crowd: int = 200) -> DataFrame:
+def _block_pairs(max_bits: int) -> list[int]:
+    """Masks of all pairs of blocks, of which there are two more than bits that may differ."""
+    cuts = [round(64 * i / (max_bits + 2)) for i in range(max_bits + 3)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    return _signed([a | b for a, b in combinations(blocks, 2)])
+
+
+def near_links(prints: DataFrame, max_bits: int = 4, crowd: int = 50) -> DataFrame:
     """Links that connect all fingerprints with at most ``max_bits`` differing bits.
 
     ``prints`` has one column ``fp`` of distinct values.  Returns ``a`` and
-    ``b``.  Fingerprints that share two blocks are joined and their distance is
-    verified.  Where more than ``crowd`` fingerprints share the same two blocks
+    ``b``.  Fingerprints that share two blocks are joined, on the first two that
+    they share, and their distance is verified.  Where more than ``crowd`` fingerprints share the same two blocks
     (a large family of edited copies), pairing them all would grow with the
     square of the family.  Instead each is listed under every value within half
     of ``max_bits`` of it: two close fingerprints meet at a value between them,
     and all that meet there are close to each other, so linking each to the
     smallest is exact and takes one link each.
     """
-    keyed = prints.select("fp", F.explode(_block_keys(max_bits)).alias("key")).select("fp", "key.*")
+    masks = F.lit(_block_pairs(max_bits))
+    keyed = prints.select("fp", F.posexplode(masks).alias("pair", "mask")).select("fp", "pair", F.col("fp").bitwiseAND(F.col("mask")).alias("bits"))
     crowded = keyed.groupBy("pair", "bits").count().where(F.col("count") > crowd).drop("count").checkpoint()
     calm = keyed.join(crowded, ["pair", "bits"], "left_anti")
     other = calm.withColumnRenamed("fp", "other")
-    distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
-    pairs = calm.join(other, ["pair", "bits"]).where((F.col("fp") < F.col("other")) & (distance <= max_bits))
+    differing = F.col("fp").bitwiseXOR(F.col("other"))
+    first = F.forall(F.slice(masks, F.lit(1), F.col("pair")), lambda mask: differing.bitwiseAND(mask) != 0)
+    close = F.bit_count(differing) <= max_bits
+    pairs = calm.join(other, ["pair", "bits"]).where((F.col("fp") < F.col("other")) & close & first)
     links = pairs.select(F.col("fp").alias("a"), F.col("other").alias("b"))
     if crowded.isEmpty():
         return links
 
     flips = [sum(1 << i for i in bits) for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), n)]
-    masks = F.lit(np.array(flips, np.uint64).view(np.int64).tolist())
     family = keyed.join(crowded, ["pair", "bits"], "left_semi").select("fp").distinct()
-    between = family.select("fp", F.explode(masks).alias("mask")).select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("between"))
+    between = family.select("fp", F.explode(F.lit(_signed(flips))).alias("mask")).select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("between"))
     meeting = between.groupBy("between").agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1)
     met = meeting.select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
