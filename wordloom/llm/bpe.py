@@ -7,8 +7,9 @@ neighbours.  Reading a piece byte by byte, the transducer therefore only has
 to follow the token boundaries that such pairs allow.  A state is the set of
 boundaries still possible, kept relative to the last token that all of them
 agree on; tokens are emitted as soon as all agree, which takes at most as many
-bytes as the longest token has.  States and steps are made when a text first
-needs them and are then looked up.
+bytes as the longest token has.  States and steps are made when texts need them
+a second time and are then looked up; what is needed once, such as the end of a
+rare word, is followed boundary by boundary.
 
 Decoding is streamed as well: token ids become bytes in blocks, and
 :class:`Utf8Stream` turns bytes into text while it remembers an unfinished
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from collections.abc import Iterator
 from itertools import chain
 
 import regex
@@ -53,9 +55,9 @@ def merge(ranks: dict[bytes, int], text: bytes, until: int = 1) -> list[bytes]:
 
 
 class Transducer:
-    """Encodes pieces of bytes; ``max_steps`` bounds the remembered steps."""
+    """Encodes pieces of bytes; ``max_steps`` bounds what is remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 100_000):
         if missing := 256 - sum(len(t) == 1 for t in ranks):
             raise ValueError(f"the rank table lacks {missing} of the 256 single bytes")
         self.ranks = ranks
@@ -79,11 +81,12 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        # A state: the last emitted token and the live boundaries, each as
-        # (tokens since then, tree node of the token being read).
-        self._states = [(-1, (((), 0),))]
+        # A state: the last emitted token and the live ways on from it, each as
+        # (tree node of the token being read, tokens before it).
+        self._states = [(-1, ((0,),))]
         self._ids = {self._states[0]: 0}
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._needed: set[int] = set()
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``: a pair of the same id for
@@ -116,7 +119,7 @@ class Transducer:
                 right, limit = outer, right + 1  # of equal merges the left one comes first
             else:
                 break
-        if len(self._pairs) >= self.max_steps:
+        if len(self._pairs) >= 4 * self.max_steps:
             self._pairs.clear()
         self._pairs[before << 20 | token] = fits
         return fits
@@ -124,25 +127,25 @@ class Transducer:
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         last, live = self._states[state]
         after = []
-        for pending, node in live:
-            node = self._tree.get(node << 8 | byte)
+        for way in live:
+            node = self._tree.get(way[0] << 8 | byte)
             if node is None:
                 continue
             if self._inner[node]:
-                after.append((pending, node))
+                after.append((node, *way[1:]))
             token = self._token[node]
             if token >= 0:
-                before = pending[-1] if pending else last
+                before = way[-1] if len(way) > 1 else last
                 fits = self._pairs.get(before << 20 | token)
                 if self._fits(before, token) if fits is None else fits:
-                    after.append((pending + (token,), 0))
-        out = after[0][0]
-        for pending, _ in after:
-            while out != pending[: len(out)]:
+                    after.append((0, *way[1:], token))
+        out = after[0][1:]
+        for way in after:
+            while out != way[1 : len(out) + 1]:
                 out = out[:-1]
         if out:
-            last, agreed = out[-1], len(out)
-            after = [(pending[agreed:], node) for pending, node in after]
+            last, agreed = out[-1], len(out) + 1
+            after = [(way[0], *way[agreed:]) for way in after]
         key = (last, tuple(after))
         if (to := self._ids.get(key)) is None:
             to = self._ids[key] = len(self._states)
@@ -150,19 +153,55 @@ class Transducer:
         self._steps[state << 8 | byte] = to, out
         return to, out
 
+    def _follow(self, state: int, rest: bytes) -> list[int]:
+        """Tokens of a piece from ``state`` to its end, without new states."""
+        last, live = self._states[state]
+        tree, tokens, inner, pairs = self._tree, self._token, self._inner, self._pairs
+        ways = []  # each as (node, chain of tokens back to the last emitted one)
+        for way in live:
+            chained = (last, None)
+            for token in way[1:]:
+                chained = (token, chained)
+            ways.append((way[0], chained))
+        for byte in rest:
+            after = []
+            for node, before in ways:
+                node = tree.get(node << 8 | byte)
+                if node is None:
+                    continue
+                if inner[node]:
+                    after.append((node, before))
+                token = tokens[node]
+                if token >= 0:
+                    fits = pairs.get(before[0] << 20 | token)
+                    if self._fits(before[0], token) if fits is None else fits:
+                        after.append((0, (token, before)))
+            ways = after
+        out, at = [], next(before for node, before in ways if not node)
+        while at[1] is not None:
+            out.append(at[0])
+            at = at[1]
+        return out[::-1]
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        if len(self._steps) > self.max_steps:
+        if len(self._steps) > self.max_steps or len(self._needed) > 4 * self.max_steps:
             self._forget()
         steps, state, ids = self._steps, 0, []
-        for byte in piece:
-            step = steps.get(state << 8 | byte)
-            state, out = step if step is not None else self._step(state, byte)
+        for i, byte in enumerate(piece):
+            edge = state << 8 | byte
+            step = steps.get(edge)
+            if step is None:
+                if edge not in self._needed:
+                    self._needed.add(edge)
+                    return ids + self._follow(state, piece[i:])
+                step = self._step(state, byte)
+            state, out = step
             if out:
                 ids += out
-        return ids + next((list(pending) for pending, node in self._states[state][1] if not node), [])
+        return ids + next((list(way[1:]) for way in self._states[state][1] if not way[0]), [])
 
 
 class Utf8Stream:
@@ -180,19 +219,22 @@ class Utf8Stream:
         return self._machine.decode(b"", True)
 
 
-class Codec:
-    """Texts to token ids and back.  Up to ``max_words`` encoded words are
+class Encoder:
+    """Texts to token ids.  Up to ``max_words`` encoded words are
     remembered; a full memory starts anew."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 500_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.max_words = max_words
         self.words: dict[str, tuple[int, ...]] = {}
 
     def _encode(self, text: str) -> tuple[int, ...]:
-        encode = self.transducer.encode
-        return tuple(chain.from_iterable(encode(piece.encode("utf-8")) for piece in self.split(text)))
+        ids: list[int] = []
+        for piece in self.split(text):
+            known = self.words.get(piece[1:]) if piece[0] == " " else None
+            ids += self.transducer.encode(piece.encode("utf-8")) if known is None else known
+        return tuple(ids)
 
     def encode_words(self, text: str) -> list[tuple[int, ...]]:
         """Token ids of ``text``, in one tuple for each stretch that begins with
@@ -212,12 +254,18 @@ class Codec:
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(self.encode_words(text)))
 
-    def decode_bytes(self, ids, block: int = 65_536):
+
+class Decoder:
+    """Token ids back to text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = {i: token for token, i in ranks.items()}
+
+    def blocks(self, ids, size: int = 65_536) -> Iterator[bytes]:
         """The bytes of ``ids``, in blocks of so many tokens."""
-        token = self.transducer.tokens.__getitem__
-        for start in range(0, len(ids), block):
-            yield b"".join(map(token, ids[start : start + block]))
+        for start in range(0, len(ids), size):
+            yield b"".join(map(self.tokens.__getitem__, ids[start : start + size]))
 
     def decode(self, ids) -> str:
         stream = Utf8Stream()
-        return "".join(map(stream.feed, self.decode_bytes(ids))) + stream.close()
+        return "".join(map(stream.feed, self.blocks(ids))) + stream.close()

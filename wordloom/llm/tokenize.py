@@ -2,7 +2,7 @@
 every context limit.
 
 The rank file is read once where the job is planned and travels with it, so
-executors need no copy.  Each Python worker keeps one codec and fills its
+executors need no copy.  Each Python worker keeps one encoder and fills its
 memory of words as texts arrive.  The functions count as non-deterministic so
 that Spark runs each once, however many later expressions use its result.
 """
@@ -22,12 +22,17 @@ from wordloom.llm import bpe
 
 
 @lru_cache(maxsize=1)
-def _codec(rank_lines: bytes) -> bpe.Codec:
-    return bpe.Codec(bpe.parse_ranks(rank_lines))
+def _encoder(rank_lines: bytes) -> bpe.Encoder:
+    return bpe.Encoder(bpe.parse_ranks(rank_lines))
+
+
+@lru_cache(maxsize=1)
+def _decoder(rank_lines: bytes) -> bpe.Decoder:
+    return bpe.Decoder(bpe.parse_ranks(rank_lines))
 
 
 def _without_gc(function):
-    """The codec's memory is millions of small tuples and no cycles; searching
+    """The encoder's memory is millions of small tuples and no cycles; searching
     them for cycles takes longer than encoding."""
 
     @wraps(function)
@@ -52,9 +57,9 @@ def encode(text: Column, ranks_path: str) -> Column:
 
     @_without_gc
     def ids(texts: pa.Array) -> pa.Array:
-        codec, out, ends = _codec(lines), array("i"), [0]
+        encoder, out, ends = _encoder(lines), array("i"), [0]
         for value in texts:
-            for word in codec.encode_words(value.as_py() or ""):
+            for word in encoder.encode_words(value.as_py() or ""):
                 out.extend(word)
             ends.append(len(out))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(out, np.int32)))
@@ -67,8 +72,8 @@ def decode(tokens: Column, ranks_path: str) -> Column:
     lines = _rank_lines(ranks_path)
 
     def texts(ids: pa.Array) -> pa.Array:
-        codec = _codec(lines)
-        return pa.array([codec.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
+        decoder = _decoder(lines)
+        return pa.array([decoder.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in ids], pa.string())
 
     return F.arrow_udf(texts, "string").asNondeterministic()(tokens)
 
@@ -79,8 +84,8 @@ def count(text: Column, ranks_path: str) -> Column:
 
     @_without_gc
     def lengths(texts: pa.Array) -> pa.Array:
-        codec = _codec(lines)
-        return pa.array([sum(map(len, codec.encode_words(t.as_py() or ""))) for t in texts], pa.int64())
+        encoder = _encoder(lines)
+        return pa.array([sum(map(len, encoder.encode_words(t.as_py() or ""))) for t in texts], pa.int64())
 
     return F.arrow_udf(lengths, "bigint").asNondeterministic()(text)
 
