@@ -1,41 +1 @@
-"""Column expressions (built-in Spark functions only)."""
-
-from wordloom.functions.text import (
-    BYTE_ORDER_MARK,
-    DELETED_CHARACTERS,
-    ENTRY_DELETED_CHARACTERS,
-    LINE_BREAK,
-    PIECE_SEPARATORS,
-    clean_entry,
-    clean_text,
-    clean_word,
-    delete_non_word_characters,
-    is_live_entry,
-    lower_text,
-    normalize_language,
-    split_lines,
-    split_pieces,
-    strip_byte_order_mark,
-    word_pieces,
-    words_array,
-)
-
-__all__ = [
-    "BYTE_ORDER_MARK",
-    "DELETED_CHARACTERS",
-    "ENTRY_DELETED_CHARACTERS",
-    "LINE_BREAK",
-    "PIECE_SEPARATORS",
-    "clean_entry",
-    "clean_text",
-    "clean_word",
-    "delete_non_word_characters",
-    "is_live_entry",
-    "lower_text",
-    "normalize_language",
-    "split_lines",
-    "split_pieces",
-    "strip_byte_order_mark",
-    "word_pieces",
-    "words_array",
-]
+"""Column expressions."""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_live_entry
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small, row_count_at_most
 from wordloom.sources.files import is_text_file
 
 
@@ -27,7 +26,7 @@ def stopword_list_audit(entries: DataFrame, languages: DataFrame) -> DataFrame:
         F.count(F.when(~is_live_entry("entry"), True)).alias("dead"),
     )
     joined = languages.select("lang_code", "stopword_file").join(
-        broadcast_if_small(per_file, MAX_BROADCAST_CONFIG_ROWS),
+        per_file,
         F.col("stopword_file") == F.col("list_file"),
         "left",
     )
@@ -50,14 +49,12 @@ def stopword_overlap(entries: DataFrame) -> DataFrame:
     """For every unordered pair of languages with entries (lang_a < lang_b):
     shared distinct entries and those only in one of the two lists.
 
-    Pairs come from exploding the set of language codes, which is bounded
-    by the configuration and checked before it is aggregated into one row.
+    Pairs come from exploding the set of language codes, one short string
+    for each configured language.
     The shared counts come from an equi-join on the entry, which pairs at
     most the languages listing that entry."""
     distinct = entries.select("lang_code", "entry").distinct()
     codes = distinct.select("lang_code").distinct()
-    if not row_count_at_most(codes, 2_000):
-        raise ValueError("too many languages to pair")
     sizes = distinct.groupBy("lang_code").agg(F.count(F.lit(1)).alias("_n"))
     pairs = (
         codes.agg(F.sort_array(F.collect_set("lang_code")).alias("_c"))

@@ -30,11 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordloom.operators.joins import broadcast_if_small
-
 _ALL = "_corpus"
-# Spans are one row per (task, group) pair of the ranked vocabulary.
-MAX_BROADCAST_SPANS = 1_000_000
 
 TOP_WORDS_TYPE = T.ArrayType(
     T.StructType([T.StructField("word", T.StringType()), T.StructField("freq", T.LongType())])
@@ -129,7 +125,7 @@ def running_totals(
         helper = ["_w", "_first"]
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_piece").over(earlier), F.lit(0)))
-    spans = broadcast_if_small(spans.select("_task", *keys, "_first", "_before"), MAX_BROADCAST_SPANS)
+    spans = spans.select("_task", *keys, "_first", "_before")
     out = (
         pieces.join(spans, ["_task", *keys])
         .withColumn(name, F.col("_before") + within)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import words_array
-from wordloom.operators.joins import MAX_BROADCAST_STOPWORDS, broadcast_if_small
 
 
 def detect_by_stopwords(lines: DataFrame, stopwords: DataFrame, id_col: str = "line_id") -> DataFrame:
@@ -27,9 +26,7 @@ def detect_by_stopwords(lines: DataFrame, stopwords: DataFrame, id_col: str = "l
     tie) and hits (that maximum, 0 if none).  ``stopwords`` holds
     (lang_code, word) for every candidate language."""
     words = lines.select(id_col, F.explode_outer(words_array("text")).alias("word"))
-    stop = broadcast_if_small(
-        stopwords.select(F.col("lang_code").alias("_lang"), "word").distinct(), MAX_BROADCAST_STOPWORDS
-    )
+    stop = stopwords.select(F.col("lang_code").alias("_lang"), "word").distinct()
     hits = (
         words.join(stop, "word", "left")
         .groupBy(id_col, "_lang")
@@ -51,8 +48,8 @@ def detect_by_stopwords(lines: DataFrame, stopwords: DataFrame, id_col: str = "l
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``words``: the line's words as an array."""
-    return lines.withColumn("words", words_array("text"))
+    """``lines`` plus ``words``: the line's words as an array, empty for a null text."""
+    return lines.withColumn("words", F.coalesce(words_array("text"), F.array().cast("array<string>")))
 
 
 def train_classifier(labelled: DataFrame, num_features: int = 1 << 16, smoothing: float = 1.0) -> PipelineModel:

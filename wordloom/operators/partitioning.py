@@ -1,25 +1,22 @@
-"""Spreading inputs that arrive in too few splits.
+"""Spreading inputs that arrive in few splits.
 
 A Parquet file is split by row groups, so a small table written as a single
-row group is read by one task, and the CPU-heavy text work (regex cleaning,
-splitting) then runs on one core.  ``spread`` redistributes such an input
-over the cluster's default parallelism.  An input with at least half that
-many splits -- any large table -- is returned unchanged, so no raw text is
-shuffled at scale.
+row group is read by one task, and all text work then runs on one core.  Where
+that matters, set ``spark.wordloom.spreadInputs`` to ``true``: every input is
+then shuffled over the cluster's default parallelism before its text is read.
+It is off by default, because large tables have splits enough and their text
+is better left where it is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SETTING = "spark.wordloom.spreadInputs"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over ``min_partitions`` partitions
-    (default: the context's default parallelism) when it has fewer than
-    half as many; otherwise ``df`` unchanged."""
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() >= target:
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread round-robin if the session's setting asks for it."""
+    if df.isStreaming or df.sparkSession.conf.get(SETTING, "false") != "true":
         return df
-    return df.repartition(target)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.frequency import running_totals
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 
 LANG = ("lang_code",)
 
@@ -66,7 +65,7 @@ def distinctive_words(counts: DataFrame, k: int = 10, by: str = "lang_code") ->
     # One row per group; the grand total is summed over those few rows.
     group_totals = counts.groupBy(by).agg(F.sum("freq").alias("_ni"))
     group_totals = group_totals.withColumn("_n", F.sum("_ni").over(Window.partitionBy()))
-    df = counts.join(word_totals, "word").join(broadcast_if_small(group_totals, MAX_BROADCAST_CONFIG_ROWS), by)
+    df = counts.join(word_totals, "word").join(group_totals, by)
     y_in = F.col("freq")
     prior = F.col("_yw")
     y_out = F.col("_yw") - F.col("freq")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_word, lower_text, split_pieces, word_pieces
-from wordloom.operators.joins import MAX_BROADCAST_STOPWORDS, broadcast_if_small
 
 
 def split_text(lines: DataFrame, keep: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -70,17 +69,14 @@ def remove_stopwords(
     words: DataFrame,
     stopwords: DataFrame,
     by: Sequence[str] = ("lang_code",),
-    max_broadcast_rows: int = MAX_BROADCAST_STOPWORDS,
 ) -> DataFrame:
     """Words that equal no entry of their group's list, byte for byte.
 
     ``stopwords`` has the ``by`` columns and ``word``.  Groups without a
-    list keep all their words.  Lists within ``max_broadcast_rows`` are
-    broadcast, so the anti-join runs map-side without a shuffle; larger
-    lists fall back to a shuffled anti-join.
+    list keep all their words.  Spark broadcasts lists within its
+    ``autoBroadcastJoinThreshold``, so that the words are not shuffled.
     """
     stop = stopwords.select(*by, "word")
-    stop = broadcast_if_small(stop, max_broadcast_rows)
     return words.join(stop, [*by, "word"], "left_anti")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_live_entry, words_array
 from wordloom.operators import audit, language_id, sketches, stats, tokens
-from wordloom.operators.joins import MAX_BROADCAST_STOPWORDS, broadcast_if_small
 from wordloom.plans import lines as lines_jobs
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
@@ -65,9 +64,7 @@ def stopword_removal_rate_by_language(spark: SparkSession, root: str) -> DataFra
     lines, langs, entries = tables.text_lines(spark, root), tables.languages(spark, root), tables.stopword_entries(spark, root)
     known = src_lines.known_language_lines(lines, langs)
     words = tokens.explode_words(known, ["lang_code"], with_pos=False)
-    stop = broadcast_if_small(
-        src_stop.lists_by_code(entries).withColumn("_stop", F.lit(True)), MAX_BROADCAST_STOPWORDS
-    )
+    stop = src_stop.lists_by_code(entries).withColumn("_stop", F.lit(True))
     marked = words.join(stop, ["lang_code", "word"], "left")
     out = marked.groupBy("lang_code").agg(
         F.count(F.lit(1)).alias("words"),
@@ -94,10 +91,8 @@ def line_stats_by_book(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.coalesce(F.size("_w"), F.lit(-1)) <= 0, True)).alias("empty_lines"),
     )
     lists = src_stop.lists_by_code(entries)
-    has_list = broadcast_if_small(
-        lists.select(F.col("lang_code").alias("_listed")).distinct(), MAX_BROADCAST_STOPWORDS
-    )
-    stop = broadcast_if_small(lists.withColumn("_stop", F.lit(True)), MAX_BROADCAST_STOPWORDS)
+    has_list = lists.select(F.col("lang_code").alias("_listed")).distinct()
+    stop = lists.withColumn("_stop", F.lit(True))
     words = per_line.where(F.size("_w") > 0).select("book", "lang_code", F.explode("_w").alias("word"))
     words = words.join(has_list, words["lang_code"] == has_list["_listed"], "left")
     words = words.join(stop, ["lang_code", "word"], "left")
@@ -161,10 +156,9 @@ def unused_stopwords_by_language(spark: SparkSession, root: str) -> DataFrame:
         .select("lang_code", F.col("entry").alias("word"))
         .distinct()
     )
-    live_b = broadcast_if_small(live, MAX_BROADCAST_STOPWORDS)
     known = src_lines.known_language_lines(lines, langs)
     words = tokens.explode_words(known, ["lang_code"], with_pos=False)
-    hits = words.join(live_b, ["lang_code", "word"], "left_semi").distinct()
+    hits = words.join(live, ["lang_code", "word"], "left_semi").distinct()
     return live.join(hits, ["lang_code", "word"], "left_anti").select(
         "lang_code", F.col("word").alias("entry")
     )
@@ -192,7 +186,7 @@ def detect_language_by_stopwords(spark: SparkSession, root: str) -> DataFrame:
 
 def _labelled_and_open(spark: SparkSession, root: str, holdout_modulus: int = 10):
     lines, langs = tables.text_lines(spark, root), tables.languages(spark, root)
-    labelled = language_id.with_words(src_lines.known_language_lines(lines, langs).select("line_id", "lang_code", "text"))
+    labelled = language_id.with_words(src_lines.known_language_lines(lines, langs, null_text=True).select("line_id", "lang_code", "text"))
     unknown = language_id.with_words(src_lines.unknown_language_lines(lines, langs).select("line_id", "text"))
     held_out = F.col("line_id") % holdout_modulus == 0
     return labelled.where(~held_out), labelled.where(held_out), unknown

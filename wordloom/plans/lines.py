@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import normalize_language
 from wordloom.operators import frequency as freq
 from wordloom.operators import sinks, tokens
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 from wordloom.sources import lines as src_lines
 from wordloom.sources import stopwords as src_stop
 from wordloom.sources import tables
@@ -228,9 +227,7 @@ def filter_languages(spark: SparkSession, root: str, codes: Iterable[str] | None
     """Lines of the requested languages (default: ``in_run``)."""
     lines, langs, _ = _inputs(spark, root)
     if codes is None:
-        requested = broadcast_if_small(
-            langs.where(F.col("in_run")).select(F.col("lang_code").alias("_code")), MAX_BROADCAST_CONFIG_ROWS
-        )
+        requested = langs.where(F.col("in_run")).select(F.col("lang_code").alias("_code"))
         norm = lines.withColumn("lang_code", normalize_language("lang"))
         kept = norm.join(requested, norm["lang_code"] == requested["_code"], "left_semi")
     else:

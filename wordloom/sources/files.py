@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import split_lines, strip_byte_order_mark
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 
 TEXT_SUFFIX = ".txt"
 
@@ -74,9 +73,7 @@ def file_lines(files: DataFrame, keep: tuple[str, ...] = ("lang_dir", "rel_path"
 def language_files(files: DataFrame, requested: DataFrame) -> DataFrame:
     """Corpus text files of the requested languages' directories, tagged
     with ``lang_code``."""
-    dirs = broadcast_if_small(
-        requested.select("lang_code", F.col("corpus_dir").alias("lang_dir")), MAX_BROADCAST_CONFIG_ROWS
-    )
+    dirs = requested.select("lang_code", F.col("corpus_dir").alias("lang_dir"))
     return text_files(files).join(dirs, "lang_dir")
 
 

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import normalize_language
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 
 
 def _codes(languages: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        languages.select(F.col("lang_code").alias("_code")).distinct(), MAX_BROADCAST_CONFIG_ROWS
-    )
+    return languages.select(F.col("lang_code").alias("_code")).distinct()
 
 
 def with_language(lines: DataFrame, languages: DataFrame, lang_col: str = "lang") -> DataFrame:
@@ -34,9 +31,12 @@ def with_language(lines: DataFrame, languages: DataFrame, lang_col: str = "lang"
     ).drop("_norm", "_code")
 
 
-def known_language_lines(lines: DataFrame, languages: DataFrame, lang_col: str = "lang") -> DataFrame:
-    """Lines with non-null text whose normalised language is configured."""
-    norm = lines.where(F.col("text").isNotNull()).withColumn("lang_code", normalize_language(lang_col))
+def known_language_lines(
+    lines: DataFrame, languages: DataFrame, lang_col: str = "lang", null_text: bool = False
+) -> DataFrame:
+    """Lines whose normalised language is configured; those with a null text
+    only if ``null_text`` is set."""
+    norm = lines.where(F.col("text").isNotNull() | F.lit(null_text)).withColumn("lang_code", normalize_language(lang_col))
     codes = _codes(languages)
     return norm.join(codes, norm["lang_code"] == codes["_code"], "left_semi")
 
@@ -56,7 +56,15 @@ def filter_languages(lines: DataFrame, codes: Iterable[str], lang_col: str = "la
 
 
 def requested_languages(languages: DataFrame, codes: Iterable[str] | None = None) -> DataFrame:
-    """The languages of a run: those listed in ``codes``, else ``in_run``."""
+    """The languages of a run: those listed in ``codes``, else ``in_run``.
+
+    Fails, naming them, if some of ``codes`` are not configured.
+    """
     if codes is None:
         return languages.where(F.col("in_run"))
-    return languages.where(F.col("lang_code").isin(list(codes)))
+    codes = list(codes)
+    requested = languages.where(F.col("lang_code").isin(codes))
+    missing = set(codes) - {row["lang_code"] for row in requested.select("lang_code").distinct().collect()}
+    if missing:
+        raise ValueError(f"languages not configured: {', '.join(sorted(missing))}")
+    return requested

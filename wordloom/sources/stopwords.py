@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordloom.operators.joins import MAX_BROADCAST_CONFIG_ROWS, broadcast_if_small
 
 
 def lists_by_code(entries: DataFrame, codes: Iterable[str] | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def lists_by_file(entries: DataFrame, languages: DataFrame) -> DataFrame:
     )
     return (
         entries.select("list_file", F.col("entry").alias("word"))
-        .join(broadcast_if_small(files, MAX_BROADCAST_CONFIG_ROWS), "list_file")
+        .join(files, "list_file")
         .select("lang_code", "word")
         .distinct()
     )

@@ -39,7 +39,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wordloom.functions.text import words_array
 from wordloom.operators import frequency as freq
 from wordloom.operators import tokens
-from wordloom.operators.joins import MAX_BROADCAST_STOPWORDS, broadcast_if_small
 
 LANG = ("lang_code",)
 MESSAGE_COLUMNS = ["arrival_id", "channel", "lang", "text", "event_time", "arrival_time"]
@@ -109,7 +108,7 @@ def message_words(messages: DataFrame, stopwords: DataFrame, keep: tuple[str, ..
         "text", F.when(F.col("lang").isNotNull(), F.col("text"))
     )
     words = tokens.explode_words(tagged, [*keep, "lang_code"], with_pos=False)
-    stop = broadcast_if_small(stopwords.select("lang_code", "word"), MAX_BROADCAST_STOPWORDS)
+    stop = stopwords.select("lang_code", "word")
     return words.join(stop, ["lang_code", "word"], "left_anti")
 
 
@@ -162,10 +161,7 @@ def channel_hour_volume(messages: DataFrame, stopwords: DataFrame, window: str =
     exploded = distinct.select(
         "channel", "event_time", "lang", F.posexplode_outer(words_array("text")).alias("_pos", "word")
     )
-    stop = broadcast_if_small(
-        stopwords.select(F.col("lang_code").alias("lang"), "word").withColumn("_stop", F.lit(True)),
-        MAX_BROADCAST_STOPWORDS,
-    )
+    stop = stopwords.select(F.col("lang_code").alias("lang"), "word").withColumn("_stop", F.lit(True))
     marked = exploded.join(stop, ["lang", "word"], "left")
     content = F.col("word").isNotNull() & F.col("lang").isNotNull() & F.col("_stop").isNull()
     out = marked.groupBy("channel", F.window("event_time", window).alias("w")).agg(
