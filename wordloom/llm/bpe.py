@@ -9,7 +9,7 @@ boundaries still possible, kept relative to the last token that all of them
 agree on; tokens are emitted as soon as all agree, which takes at most as many
 bytes as the longest token has.  States and steps are made when texts need them
 a second time and are then looked up; what is needed once, such as the end of a
-rare word, is followed boundary by boundary.
+rare word, is followed boundary by boundary, longest token first.
 
 Decoding is streamed as well: token ids become bytes in blocks, and
 :class:`Utf8Stream` turns bytes into text while it remembers an unfinished
@@ -23,6 +23,7 @@ import codecs
 from collections.abc import Iterator
 from itertools import chain
 
+import ahocorasick
 import regex
 
 #: How the .tiktoken rank files cut a text into pieces; each piece is encoded by itself.
@@ -55,9 +56,10 @@ def merge(ranks: dict[bytes, int], text: bytes, until: int = 1) -> list[bytes]:
 
 
 class Transducer:
-    """Encodes pieces of bytes; ``max_steps`` bounds what is remembered."""
+    """Encodes pieces of bytes.  ``max_steps`` bounds the steps that are kept,
+    ``max_pairs`` the neighbours whose fit is remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 30_000, max_pairs: int = 500_000):
         if missing := 256 - sum(len(t) == 1 for t in ranks):
             raise ValueError(f"the rank table lacks {missing} of the 256 single bytes")
         self.ranks = ranks
@@ -72,15 +74,21 @@ class Transducer:
                 if node == len(self._token):
                     self._token.append(-1)
             self._token[node] = token
+        # For what is needed once: the longest token at a position (tokens as
+        # Latin-1, one character a byte), and the next shorter one that starts it.
+        self._longest = ahocorasick.Automaton()
+        self._sizes, self._shorter = {}, {}
+        for text, token in ranks.items():
+            self._longest.add_word(text.decode("latin-1"), token)
+            self._sizes[token] = len(text)
+            self._shorter[token] = next((ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in ranks), -1)
+        self._longest.make_automaton()
         self._inner = bytearray(len(self._token))
         for edge in self._tree:
             self._inner[edge >> 8] = 1
-        self.max_steps = max_steps
+        self.max_steps, self.max_pairs = max_steps, max_pairs
         self._made: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[int, bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         # A state: the last emitted token and the live ways on from it, each as
         # (tree node of the token being read, tokens before it).
         self._states = [(-1, ((0,),))]
@@ -110,16 +118,16 @@ class Transducer:
             return True
         if (known := self._pairs.get(before << 20 | token)) is not None:
             return known
-        ranks, tokens, left, right, limit = self.ranks, self.tokens, before, token, 1 << 60
+        ranks, tokens, made, left, right, limit = self.ranks, self.tokens, self._made, before, token, 1 << 60
         while (fits := ranks.get(tokens[left] + tokens[right], limit) >= limit):
-            inner, outer = self._halves(left)[1], self._halves(right)[0]
+            inner, outer = (made.get(left) or self._halves(left))[1], (made.get(right) or self._halves(right))[0]
             if inner != left and (left > right or outer == right):
                 left, limit = inner, left
             elif outer != right:
                 right, limit = outer, right + 1  # of equal merges the left one comes first
             else:
                 break
-        if len(self._pairs) >= 4 * self.max_steps:
+        if len(self._pairs) >= self.max_pairs:
             self._pairs.clear()
         self._pairs[before << 20 | token] = fits
         return fits
@@ -153,50 +161,47 @@ class Transducer:
         self._steps[state << 8 | byte] = to, out
         return to, out
 
-    def _follow(self, state: int, rest: bytes) -> list[int]:
-        """Tokens of a piece from ``state`` to its end, without new states."""
-        last, live = self._states[state]
-        tree, tokens, inner, pairs = self._tree, self._token, self._inner, self._pairs
-        ways = []  # each as (node, chain of tokens back to the last emitted one)
-        for way in live:
-            chained = (last, None)
-            for token in way[1:]:
-                chained = (token, chained)
-            ways.append((way[0], chained))
-        for byte in rest:
-            after = []
-            for node, before in ways:
-                node = tree.get(node << 8 | byte)
-                if node is None:
-                    continue
-                if inner[node]:
-                    after.append((node, before))
-                token = tokens[node]
-                if token >= 0:
-                    fits = pairs.get(before[0] << 20 | token)
-                    if self._fits(before[0], token) if fits is None else fits:
-                        after.append((0, (token, before)))
-            ways = after
-        out, at = [], next(before for node, before in ways if not node)
-        while at[1] is not None:
-            out.append(at[0])
-            at = at[1]
-        return out[::-1]
+    def _follow(self, piece: bytes, at: int, last: int) -> list[int]:
+        """Tokens of ``piece`` from position ``at`` on, where ``last`` ends,
+        without new states.
+
+        At each boundary the longest token is tried first.  Only one sequence
+        leads to each position, so one that led nowhere is not tried again."""
+        text, length, found, dead = piece.decode("latin-1"), len(piece), [last], set()
+        longest, shorter, sizes, pairs = self._longest.iter_long, self._shorter, self._sizes, self._pairs
+        while at < length:
+            token = next(longest(text, at))[1]
+            while True:
+                end = at + sizes[token]
+                if end not in dead:
+                    before = found[-1]
+                    fits = pairs.get(before << 20 | token)
+                    if self._fits(before, token) if fits is None else fits:
+                        break
+                token = shorter[token]
+                while token < 0:
+                    dead.add(at)
+                    token = found.pop()
+                    at -= sizes[token]
+                    token = shorter[token]
+            found.append(token)
+            at = end
+        return found[1:]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        if len(self._steps) > self.max_steps or len(self._needed) > 4 * self.max_steps:
-            self._forget()
         steps, state, ids = self._steps, 0, []
-        for i, byte in enumerate(piece):
+        for byte in piece:
             edge = state << 8 | byte
             step = steps.get(edge)
             if step is None:
-                if edge not in self._needed:
-                    self._needed.add(edge)
-                    return ids + self._follow(state, piece[i:])
+                if edge not in self._needed or len(self._steps) >= self.max_steps:
+                    if len(self._needed) < 4 * self.max_steps:
+                        self._needed.add(edge)
+                    done = sum(map(self._sizes.__getitem__, ids))
+                    return ids + self._follow(piece, done, ids[-1] if ids else -1)
                 step = self._step(state, byte)
             state, out = step
             if out:
@@ -223,7 +228,7 @@ class Encoder:
     """Texts to token ids.  Up to ``max_words`` encoded words are
     remembered; a full memory starts anew."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 400_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.max_words = max_words
@@ -232,8 +237,14 @@ class Encoder:
     def _encode(self, text: str) -> tuple[int, ...]:
         ids: list[int] = []
         for piece in self.split(text):
-            known = self.words.get(piece[1:]) if piece[0] == " " else None
-            ids += self.transducer.encode(piece.encode("utf-8")) if known is None else known
+            # Without its comma or line break, a word is often known or soon met again.
+            word = piece[1:] if piece[0] == " " and len(piece) < len(text) else ""
+            known = self.words.get(word) if word else None
+            if known is None:
+                known = self.transducer.encode(piece.encode("utf-8"))
+                if word and " " not in word:
+                    self.words[word] = tuple(known)
+            ids += known
         return tuple(ids)
 
     def encode_words(self, text: str) -> list[tuple[int, ...]]:
