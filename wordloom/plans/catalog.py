@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.plans import analysis, documents, files, incremental, lines
+from wordloom.plans import analysis, books, documents, files, incremental, lines
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,10 @@ JOBS: dict[str, Job] = {
     "word_counts_by_book": lines.word_counts_by_book,
     "top_words_by_book": lines.top_words_by_book,
     "book_summaries": lines.book_summaries,
+    "keywords_by_book": books.keywords_by_book,
+    "stopword_candidates_by_language": books.stopword_candidates_by_language,
+    "word_index": books.word_index,
+    "word_counts_by_book_and_language_from_files": books.word_counts_by_book_and_language_from_files,
     "line_stats_by_book": analysis.line_stats_by_book,
     # stored files
     "scan_corpus": files.scan_corpus,
@@ -80,4 +84,5 @@ JOBS: dict[str, Job] = {
     "documents_word_counts_by_language": documents.documents_word_counts_by_language,
     "documents_top_words_by_language": documents.documents_top_words_by_language,
     "documents_language_summary": documents.documents_language_summary,
+    "documents_phrases_by_language": documents.documents_phrases_by_language,
 }

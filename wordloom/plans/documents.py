@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import words_array
 from wordloom.operators import frequency as freq
 from wordloom.operators import tokens
 from wordloom.sources import stopwords as src_stop
@@ -61,3 +62,41 @@ def documents_language_summary(spark: SparkSession, root: str, k: int = 10) -> D
     langs = tables.documents(spark, root).where(F.col("lang").isNotNull()).select("lang").distinct()
     summary = freq.summarize(counts, k, BY, groups=langs)
     return summary.select("lang", "distinct_words", "top_words", "total_words")
+
+
+def documents_phrases_by_language(
+    spark: SparkSession, root: str, min_freq: int = 5, min_score: float = 10.83
+) -> DataFrame:
+    """Neighbouring content words that occur together more often than chance:
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table.
+
+    Pairs are counted before those with a stopword are removed."""
+    words = tables.documents(spark, root).where("lang is not null").select("lang", words_array("text").alias("w"))
+    neighbours = F.arrays_zip(
+        F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second")
+    )
+    pairs = (
+        words.where(F.size("w") > 1)
+        .select("lang", F.inline(neighbours).alias("first", "second"))
+        .groupBy("lang", "first", "second")
+        .agg(F.count("*").alias("freq"))
+    )
+    for side in ("first", "second"):
+        pairs = pairs.join(_stopwords(spark).withColumnRenamed("word", side), ["lang", side], "left_anti")
+    n, r, k, both = F.col("n"), F.col("r"), F.col("k"), F.col("freq")
+
+    def part(seen, row, column):
+        return F.when(seen > 0, seen * F.log(seen * n / (row * column.cast("double")))).otherwise(0.0)
+
+    score = 2 * (
+        part(both, r, k) + part(r - both, r, n - k) + part(k - both, n - r, k) + part(n - r - k + both, n - r, n - k)
+    )
+    return (
+        pairs.where(both >= min_freq)
+        .join(pairs.groupBy("lang", "first").agg(F.sum("freq").alias("r")), ["lang", "first"])
+        .join(pairs.groupBy("lang", "second").agg(F.sum("freq").alias("k")), ["lang", "second"])
+        .join(pairs.groupBy("lang").agg(F.sum("freq").alias("n")), "lang")
+        .where(both * n > r * k.cast("double"))
+        .select("lang", "first", "second", "freq", score.alias("score"))
+        .where(F.col("score") >= min_score)
+    )
