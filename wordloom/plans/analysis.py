@@ -85,28 +85,16 @@ def line_stats_by_book(spark: SparkSession, root: str) -> DataFrame:
     minus that list's entries)."""
     lines, langs, entries = tables.text_lines(spark, root), tables.languages(spark, root), tables.stopword_entries(spark, root)
     tagged = src_lines.with_language(lines.select("book", "lang", "text"), langs)
-    per_line = tagged.select("book", "lang_code", words_array("text").alias("_w"))
-    line_counts = per_line.groupBy("book").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.coalesce(F.size("_w"), F.lit(-1)) <= 0, True)).alias("empty_lines"),
-    )
+    # A line without words gives one row without a word, so one pass counts both.
+    words = tagged.select("book", "lang_code", F.posexplode_outer(words_array("text")).alias("_pos", "word"))
     lists = src_stop.lists_by_code(entries)
-    has_list = lists.select(F.col("lang_code").alias("_listed")).distinct()
-    stop = lists.withColumn("_stop", F.lit(True))
-    words = per_line.where(F.size("_w") > 0).select("book", "lang_code", F.explode("_w").alias("word"))
-    words = words.join(has_list, words["lang_code"] == has_list["_listed"], "left")
-    words = words.join(stop, ["lang_code", "word"], "left")
-    word_counts = words.groupBy("book").agg(
-        F.count(F.lit(1)).alias("words"),
-        F.count(F.when(F.col("_listed").isNotNull() & F.col("_stop").isNull(), True)).alias("content_words"),
-    )
-    out = line_counts.join(word_counts, "book", "left")
-    return out.select(
-        "book",
-        "lines",
-        "empty_lines",
-        F.coalesce("words", F.lit(0)).cast("long").alias("words"),
-        F.coalesce("content_words", F.lit(0)).cast("long").alias("content_words"),
+    words = words.join(lists.select("lang_code", F.lit(True).alias("_listed")).distinct(), "lang_code", "left")
+    words = words.join(lists.withColumn("_stop", F.lit(True)), ["lang_code", "word"], "left")
+    return words.groupBy("book").agg(
+        F.count_if(F.coalesce("_pos", F.lit(0)) == 0).alias("lines"),
+        F.count_if(F.col("word").isNull()).alias("empty_lines"),
+        F.count("word").alias("words"),
+        F.count_if(F.col("word").isNotNull() & F.col("_listed").isNotNull() & F.col("_stop").isNull()).alias("content_words"),
     )
 
 
