@@ -91,6 +91,15 @@ def test_close_fingerprints_are_all_connected(spark, crowd):
     assert groups((r.a, r.b) for r in links) == groups(close)
 
 
+def test_words_are_hashed_whole():
+    long = b"a" * (5 << 19)
+    texts = [b"one", b"two", b"TWO", b" one x", long + b"b", long + b"c", b"two " + long + b"B"]
+    hashes, text = passages.word_hashes(texts)
+    one, two, upper, again, x, b, c, after, same = hashes.tolist()
+    assert text.tolist() == [0, 1, 2, 3, 3, 4, 5, 6, 6]
+    assert (one, two, b) == (again, upper, same) and after == two and len({one, two, x, b, c}) == 5
+
+
 def test_repeated_passages_stay_in_their_first_document(spark):
     shared, other = words(60, 10), words(90, 11)
     edited = [*shared[:30], "changed", *shared[31:]]

@@ -39,7 +39,9 @@ WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate(([1], np.full(n - 1, base))).astype(np.uint64))
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 POWER = _powers(0x9E3779B97F4A7C15, SECTION)
@@ -51,6 +53,15 @@ def _mix(values: np.ndarray, odd: np.uint64) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _overlong_word(data: np.ndarray) -> np.ndarray:
+    """The hash of a word that is longer than a section: the sums of its sections, combined in order."""
+    total = np.array([len(data)], np.uint64)
+    for at in range(0, len(data), SECTION):
+        part = data[at : at + SECTION]
+        total = _mix(total, ODD[1]) + np.sum(BYTE[part] * POWER[: len(part)], dtype=np.uint64)
+    return total
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word of ``texts`` and the number of the text it stands in.
     Words are what ASCII white space separates; the case of A-Z is ignored."""
@@ -61,10 +72,15 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes, first = np.empty(len(starts), np.uint64), 0
     while first < len(starts):  # a polynomial over the bytes, in sections of bounded size
         base = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, base + SECTION)))
-        end = min(ends[last - 1], base + SECTION - 1)  # a word longer than a section counts by its beginning and length
-        sums = np.concatenate(([0], np.cumsum(BYTE[data[base:end]] * POWER[: end - base], dtype=np.uint64))).astype(np.uint64)
-        at, to = starts[first:last] - base, np.minimum(ends[first:last] - base, end - base)
+        if ends[first] - base > SECTION:
+            hashes[first : first + 1] = _overlong_word(data[base : ends[first]])
+            first += 1
+            continue
+        last = int(np.searchsorted(ends, base + SECTION, side="right"))
+        end = ends[last - 1]
+        sums = np.zeros(end - base + 1, np.uint64)
+        np.cumsum(BYTE[data[base:end]] * POWER[: end - base], out=sums[1:])
+        at, to = starts[first:last] - base, ends[first:last] - base
         hashes[first:last] = (sums[to] - sums[at]) * INVERSE[at] + (ends[first:last] - starts[first:last]).astype(np.uint64)
         first = last
     bounds = np.cumsum([len(text) + 1 for text in texts])
