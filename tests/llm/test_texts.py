@@ -123,6 +123,14 @@ def test_repeated_passages_stay_in_their_first_document(spark):
     assert passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_text_beside_a_repeated_passage_stays_in_the_first_document_that_has_it(spark):
+    shared, beside = words(60, 40), words(40, 41)
+    docs = {1: words(50, 42) + shared + words(50, 43), 2: words(50, 44) + shared + beside, 3: words(50, 45) + shared + beside}
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in passages.remove_repeats(frame).collect()}
+    assert left == {1: docs[1], 2: docs[2][:50] + beside, 3: docs[3][:50]}
+
+
 def edit_distance_within(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):

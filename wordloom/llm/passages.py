@@ -7,16 +7,17 @@ lowest hash.  Overlapping stretches mostly share it, so a document gives only
 about one row per band and 23 words.  Equal stretches always meet, and those
 with a Jaccard similarity of 0.8 meet with a chance of 0.96 in one of two bands.
 
-Rows with the same lowest shingle are sorted by the words that follow it, which
-puts like passages next to each other, and neighbours are verified by exact
-Jaccard similarity of their stretches.  Verified neighbours form chains, the
-components; each keeps the passage in its first document.
+Rows with the same lowest shingle are verified against each other by exact
+Jaccard similarity of their stretches, smallest document first, until all that a
+row shares is found.  Every passage found so names the document it was compared
+with, the first one that has just this text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 
 SHINGLE, STRETCH = 5, 50
 SHINGLES = STRETCH - SHINGLE + 1
-#: Places of the words kept with a row, from its shingle's first word: those from it on, then those before it.
-AROUND = np.array([*range(STRETCH), *range(-1, -SHINGLES, -1)])
-IN_ORDER = np.argsort(AROUND)
+#: Places of the words kept with a row, from its shingle's first word.
+AROUND = np.arange(1 - SHINGLES, STRETCH)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _random = np.random.default_rng(7)
@@ -35,6 +35,8 @@ BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
 BYTE[65:91] = BYTE[97:123]
 ODD = _random.integers(1, 1 << 62, 8, np.uint64) * np.uint64(2) + np.uint64(1)
 SECTION = 1 << 20
+#: So many different rows of a shingle are compared as they are; of more, words that no other row has are blanked first.
+CROWD = 32
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -119,15 +121,13 @@ def lowest_shingles(words: np.ndarray, text: np.ndarray, band: int) -> tuple[np.
 def _rows(ids: np.ndarray, texts: list[bytes], bands: int) -> Iterator[pa.RecordBatch]:
     words, text = word_hashes(texts)
     first = np.searchsorted(text, np.arange(len(texts)))
-    codes = (words >> np.uint64(40)).astype(np.uint8) % 15 + 1
+    codes = ((words >> np.uint64(40)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
     for band in range(bands):
         places, keys = lowest_shingles(words, text, band)
         around = places[:, None] + AROUND
         inside = np.clip(around, 0, max(0, len(words) - 1))
         near = np.where((around == inside) & (text[inside] == text[places][:, None]), codes[inside], 0).astype(np.uint8)
-        near = np.pad(near, ((0, 0), (0, near.shape[1] % 2)))
-        packed = near[:, ::2] << 4 | near[:, 1::2]
-        context = pa.FixedSizeBinaryArray.from_buffers(pa.binary(packed.shape[1]), len(packed), [None, pa.py_buffer(np.ascontiguousarray(packed))])
+        context = pa.FixedSizeBinaryArray.from_buffers(pa.binary(near.shape[1]), len(near), [None, pa.py_buffer(np.ascontiguousarray(near))])
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.view(np.int64)), context.cast(pa.binary()), pa.array(ids[text[places]]), pa.array((places - first[text[places]]).astype(np.int32))],
             ["key", "context", "doc_id", "word"],
@@ -156,6 +156,91 @@ def alike(one: np.ndarray, other: np.ndarray, similarity: float) -> tuple[np.nda
     return good.any(axis=1), within.argmax(axis=1), count - within[:, ::-1].argmax(axis=1) + SHINGLE - 1
 
 
+def _blank_own_words(keys: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """``near`` without the words that are in no shingle which another row of the
+    same key has at most two words further or nearer.  They can't count as shared,
+    so nothing changes for ``alike``, but rows that differ only there become equal."""
+    count = near.shape[1] - SHINGLE + 1
+    kept = np.zeros(near.shape, bool)
+
+    def shingles(i: int) -> np.ndarray:
+        packed = sum((near[:, i + j].astype(np.uint64) << np.uint64(8 * j) for j in range(SHINGLE)), np.zeros(len(near), np.uint64))
+        return _mix(_mix(packed, ODD[3]) + keys.view(np.uint64), ODD[4])
+
+    hashes = {i: shingles(i) for i in range(2)}
+    for i in range(count):
+        hashes.pop(i - 3, None)
+        if i + 2 < count:
+            hashes[i + 2] = shingles(i + 2)
+        _, at, times = np.unique(np.concatenate([hashes[i], *(h for j, h in hashes.items() if j != i)]), return_inverse=True, return_counts=True)
+        kept[:, i : i + SHINGLE] |= (times[at[: len(near)]] > 1)[:, None]
+    return np.where(kept, near, 0).astype(np.uint8)
+
+
+def _compare(keys: np.ndarray, ids: np.ndarray, near: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """``earlier_spans`` of rows that all differ.  The rows of a key meet its first
+    one, then its second and so on, while they have words that are not yet found."""
+    order = np.lexsort((ids, keys))
+    keys, ids, near = keys[order], ids[order], near[order]
+    first = np.searchsorted(keys, keys)
+    rank, missing, found = np.arange(len(keys)) - first, near > 0, []
+    left, turn = np.arange(len(keys)), 0
+    while len(left := left[rank[left] > turn]):
+        for part in np.array_split(left, len(left) // 8192 + 1):
+            part = part[ids[part] > ids[first[part] + turn]]
+            good, start, end = alike(near[part], near[first[part] + turn], similarity)
+            part, start, end = part[good], start[good], end[good]
+            places = np.arange(near.shape[1])
+            new = missing[part] & (places >= start[:, None]) & (places < end[:, None])
+            missing[part] &= ~new
+            adds = new.any(axis=1)
+            found.append((order[part[adds]], start[adds], end[adds], ids[first[part[adds]] + turn]))
+        left, turn = left[missing[left].any(axis=1)], turn + 1
+    return tuple(np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 4, *found))
+
+
+def earlier_spans(keys: np.ndarray, ids: np.ndarray, near: np.ndarray, similarity: float, blanked: bool = False) -> tuple[np.ndarray, ...]:
+    """What rows share with rows of the same key and a smaller id: number of the
+    row, start and end among its words, and the smallest id that has this span."""
+    padded = np.pad(near, ((0, 0), (0, -near.shape[1] % 8))).view(np.uint64)
+    marks = keys.view(np.uint64)
+    for column in padded.T:
+        marks = _mix(marks + column, ODD[5]) + ODD[6]
+    order = np.lexsort((ids, marks))
+    heads = np.flatnonzero(np.concatenate(([True], marks[order][1:] != marks[order][:-1]))[: len(order)])
+    sizes = np.diff(np.append(heads, len(order)))
+    some = order[heads]  # of equal rows, the one with the smallest id
+
+    _, group, members = np.unique(keys[some], return_inverse=True, return_counts=True)
+    crowded = members[group] > CROWD if not blanked else np.zeros(len(some), bool)
+    found = []
+    if crowded.any():
+        many = np.flatnonzero(crowded)
+        shared = _blank_own_words(keys[some[many]], near[some[many]])
+        rest = np.concatenate([alike(x, x, similarity)[0] for x in np.array_split(shared, len(shared) // 8192 + 1)])
+        many, shared = many[rest], shared[rest]
+        if len(many):
+            row, *spans = earlier_spans(keys[some[many]], ids[some[many]], shared, similarity, blanked=True)
+            found.append((many[row], *spans))
+    few = np.flatnonzero(~crowded)
+    row, *spans = _compare(keys[some[few]], ids[some[few]], near[some[few]], similarity)
+    row, start, end, first = (np.concatenate(x) for x in zip((few[row], *spans), *found))
+
+    # Equal rows share the same with others, and with the first of them all they have.
+    copies = sizes[row]
+    each = np.repeat(heads[row], copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    spread = (order[each], *(np.repeat(x, copies) for x in (start, end, first)))
+    several = np.flatnonzero(sizes > 1)
+    good, low, high = (np.concatenate(x) for x in zip(*(alike(near[some[x]], near[some[x]], similarity) for x in np.array_split(several, len(several) // 8192 + 1))))
+    own = np.zeros((3, len(some)), np.int64)
+    own[:, several] = good, low, high
+    own[0, row[(start <= own[1, row]) & (end >= own[2, row])]] = 0  # an earlier row has all of it
+    kind = np.repeat(np.arange(len(some)), sizes)
+    later = (own[0, kind] > 0) & (ids[order] > ids[some[kind]])
+    kind = kind[later]
+    return tuple(np.concatenate(x) for x in zip(spread, (order[later], own[1, kind], own[2, kind], ids[some[kind]])))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2) -> DataFrame:
     """Passages of 50 words and more that an earlier document has too.
 
@@ -176,46 +261,39 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2)
                 yield from _rows(ids[start:end], texts[start:end], bands)
                 start = end
 
-    def chains(batches):
-        last = None  # the row before, and the number of its chain
-        for batch in batches:
-            if not batch.num_rows:
+    def verified(batches):
+        held = []  # rows of the last key, which may go on in the next batch
+        for batch in chain(batches, [None]):
+            if batch is None:
+                whole = held
+            elif not batch.num_rows:
+                continue
+            else:
+                keys = batch["key"].to_numpy()
+                last = int(np.searchsorted(keys, keys[-1]))
+                if not last and held and held[-1]["key"][0].as_py() == keys[-1]:
+                    held.append(batch)
+                    continue
+                whole, held = [*held, batch.slice(0, last)], [batch.slice(last)]
+            if not whole:
+                continue
+            table = pa.Table.from_batches(whole)
+            keys = table["key"].to_numpy()
+            same = keys[1:] == keys[:-1]
+            table = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False))) if len(keys) else table
+            if not table.num_rows:
                 continue
-            keys, ids, places = (batch[c].to_numpy() for c in ("key", "doc_id", "word"))
-            packed = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint8).reshape(len(keys), -1)
-            if last is not None:
-                keys, ids, places, packed = (np.concatenate(x) for x in zip(last[0], (keys, ids, places, packed)))
-            pairs = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-            near = np.stack((packed >> 4, packed & 15), axis=2).reshape(len(keys), -1)[:, : len(AROUND)][:, IN_ORDER]
-            good, start, end = alike(near[pairs], near[pairs - 1], similarity)
-            _, start_before, end_before = alike(near[pairs - 1], near[pairs], similarity)
-            pairs, start, end, start_before, end_before = (x[good] for x in (pairs, start, end, start_before, end_before))
-            heads = np.arange(len(keys))
-            heads[pairs] = 0
-            heads = np.maximum.accumulate(heads)
-            chain = (_mix(keys.view(np.uint64), ODD[1]) + ids.view(np.uint64) * ODD[2] + places.astype(np.uint64)).view(np.int64)[heads]
-            if last is not None:
-                chain[heads == 0] = last[1]
-            low = places - SHINGLES + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (
-                    (chain[pairs], chain[pairs]),
-                    (ids[pairs], ids[pairs - 1]),
-                    (low[pairs] + start, low[pairs - 1] + start_before),
-                    (low[pairs] + end, low[pairs - 1] + end_before),
-                )],
-                ["chain", "doc_id", "start", "end"],
-            )
-            last = (keys[-1:], ids[-1:], places[-1:], packed[-1:]), chain[-1]
+            keys, ids, places = (table[c].to_numpy() for c in ("key", "doc_id", "word"))
+            near = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint8).reshape(len(keys), -1)
+            row, start, end, first = earlier_spans(keys, ids, near, similarity)
+            low = places[row].astype(np.int64) + AROUND[0]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], low + start, low + end, first)], ["doc_id", "start", "end", "first_doc_id"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInArrow(rows, "key bigint, context binary, doc_id bigint, word int")
-    found = found.repartition(parts, "key").sortWithinPartitions("key", "context", "doc_id")
-    found = found.mapInArrow(chains, "chain bigint, doc_id bigint, start bigint, end bigint").checkpoint()
-    first = found.groupBy("chain").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    first = first.where(F.col("first_doc_id") < F.col("last")).drop("last")
-    spans = found.join(first, "chain").where(F.col("doc_id") > F.col("first_doc_id"))
-    return spans.groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
+    found = found.repartition(parts, "key").sortWithinPartitions("key")
+    found = found.mapInArrow(verified, "doc_id bigint, start bigint, end bigint, first_doc_id bigint")
+    return found.groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
 
 
 def merged_passages(passages: DataFrame) -> DataFrame:
