@@ -131,6 +131,19 @@ def test_text_beside_a_repeated_passage_stays_in_the_first_document_that_has_it(
     assert left == {1: docs[1], 2: docs[2][:50] + beside, 3: docs[3][:50]}
 
 
+@pytest.mark.parametrize("others", [0, 100])
+def test_every_edited_copy_is_compared_with_the_original(spark, others):
+    shared = words(50, 500)
+    docs = {0: words(50, 51) + shared + words(50, 52)}
+    for i in range(1, 9):  # each differs from the original in one word, and from other copies in two
+        docs[i] = words(50, 60 + i) + [*shared[: 5 * i], f"changed{i}", *shared[5 * i + 1 :]] + words(50, 80 + i)
+    for i in range(100, 100 + others):  # a part too short to count
+        docs[i] = words(50, 200 + i) + shared[5:45] + words(50, 700 + i)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    found = {r.doc_id: r.first_doc_ids for r in passages.merged_passages(passages.repeated_passages(frame)).collect()}
+    assert found == {i: [0] for i in range(1, 9)}
+
+
 def edit_distance_within(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
