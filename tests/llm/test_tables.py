@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wordloom.llm import chat, url_rules, vectors
@@ -65,3 +66,22 @@ def test_embedding_links_by_brute_force(spark):
     assert [found[i].n_links for i in range(len(rows))] == links.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(rows), len(table)))
     assert found[360].component_id == 5 and found[361].component_id == 7
+
+
+def test_a_large_group_does_not_hide_missing_pairs(spark):
+    pick = np.random.default_rng(3)
+    group = pick.standard_normal(16) + 0.01 * pick.standard_normal((200, 16))
+    pairs = np.repeat(pick.standard_normal((100, 16)), 2, axis=0) + 0.01 * pick.standard_normal((200, 16))
+    rows = [(i, v, 1) for i, v in enumerate(np.concatenate((group, pairs)).tolist())]
+    points = spark.createDataFrame(rows, "id long, v array<double>, copies long")
+    whole = [(i, 199, 0) for i in range(200)]
+    half = [(i, 1, i - i % 2) for i in range(200, 300)]
+    counted = [spark.createDataFrame(found, "id long, n long, component long") for found in (whole + half, whole + half + [(i, 1, i - i % 2) for i in range(300, 400)])]
+    assert abs(vectors.audit_recall(points, counted[0], 0.95) - 0.5) < 0.01
+    assert vectors.audit_recall(points, counted[1], 0.95) == 1
+
+
+def test_too_few_links_are_an_error(spark):
+    rows = [(i, [1.0, i / 1000]) for i in range(20)]
+    with pytest.raises(RuntimeError, match="after 1 passes vectors have 1.0000"):
+        vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=1.1, passes=1)

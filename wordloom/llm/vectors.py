@@ -149,34 +149,47 @@ def count_links(members: DataFrame, threshold: float, block: int = 512) -> DataF
     return runs.mapInArrow(counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def audit_recall(points: DataFrame, counted: DataFrame, threshold: float, sample: int = 256) -> float:
-    """Share of the true links of ``sample`` points that ``counted`` (id, n)
-    has, by comparing those points with all others."""
-    some = points.orderBy(F.xxhash64("id")).limit(sample).select(F.lit(0).alias("key"), "id", "v").toArrow()
-    if not some.num_rows:
-        return 1.0
-    asked = {}
-    for rows in some.to_batches():
-        for i, v in zip(rows["id"].to_pylist(), rows["v"].to_pylist()):
-            unit = np.array(v, float) / np.abs(v).max()
-            asked.setdefault(len(v), []).append((i, unit / np.linalg.norm(unit)))
+def audit_recall(points: DataFrame, counted: DataFrame, threshold: float, sample: int = 2048, large: int = 100) -> float:
+    """Share of its true links that a point has in ``counted`` (id, n and
+    component), on average over sampled points with links.
+
+    Up to ``sample`` points are compared with all others, and as many again from
+    components of more than ``large`` points.  Those are judged apart, so that
+    they can't hide missing links elsewhere; the lower share counts.
+    """
+    sizes = counted.groupBy("component").agg((F.count("*") > large).alias("crowded"))
+    judged = points.join(counted.join(sizes, "component").select("id", "n", "crowded"), "id", "left")
+    judged = judged.select("id", "v", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    known, asked = {}, {}
+    for crowded in (False, True):
+        some = judged.where(F.col("crowded") == crowded).orderBy(F.xxhash64("id")).limit(sample)
+        for row in some.select("id", "v", "n").toArrow().to_pylist():
+            unit = np.array(row["v"], float) / np.abs(row["v"]).max()
+            known[row["id"]] = crowded, row["n"]
+            asked.setdefault(len(unit), []).append((row["id"], unit / np.linalg.norm(unit)))
+    queries = {size: (np.array([i for i, _ in found]), np.array([u for _, u in found])) for size, found in asked.items()}
 
     def true_links(batches):
         for batch in batches:
-            for size, queries in asked.items():
+            for size, (ids, units) in queries.items():
                 rows = batch.filter(pa.array(batch["v"].value_lengths().to_numpy() == size))
                 if rows.num_rows:
-                    ids = np.array([i for i, _ in queries])
                     _, unit = _with_matrix(pa.Table.from_batches([rows]))
-                    linked = (np.array([u for _, u in queries]) @ unit.T >= threshold) & (ids[:, None] != rows["id"].to_numpy())
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ rows["copies"].to_numpy())], ["id", "truth"])
+                    others, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+                    for at in range(0, len(ids), 256):
+                        some = ids[at : at + 256]
+                        linked = (units[at : at + 256] @ unit.T >= threshold) & (some[:, None] != others)
+                        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(linked @ copies)], ["id", "truth"])
 
     truth = points.select("id", "copies", "v").mapInArrow(true_links, "id bigint, truth bigint").groupBy("id").agg(F.sum("truth").alias("truth"))
-    both = truth.join(counted, "id", "left").agg(F.sum("truth"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    shares = {False: [], True: []}
+    for row in truth.where(F.col("truth") > 0).toArrow().to_pylist():
+        crowded, n = known[row["id"]]
+        shares[crowded].append(min(1.0, n / row["truth"]))
+    return min((float(np.mean(found)) for found in shares.values() if found), default=1.0)
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.95, k: int = 8, recall: float = 0.98, passes: int = 4) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.95, k: int = 8, recall: float = 0.98, passes: int = 16) -> DataFrame:
     """Links and group of every vector.
 
     ``vectors`` has ``vec_id`` and ``embedding``; further columns are ignored.
@@ -187,8 +200,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, k: int = 8, rec
     vec_id reachable) and ``kept`` (whether that is the vector itself).
 
     Equal vectors are one point with a number of copies.  After each pass the
-    links of a sample are compared with the truth, and while fewer than
-    ``recall`` of them are found another pass with other planes adds to them.
+    links of a sample are compared with the truth, and while a vector has less
+    than ``recall`` of its links on average, another pass with other planes adds
+    to them.  If ``passes`` of them are not enough, that is an error.
     """
     vectors = vectors.select("vec_id", F.col("embedding").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -202,8 +216,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, k: int = 8, rec
         roots = component.select(F.col("component").alias("id"), "component").distinct()
         component = component.union(roots).checkpoint()
         counted = count_links(points.join(component, "id"), threshold).checkpoint()
-        if audit_recall(points, counted, threshold) >= recall:
+        found = audit_recall(points, counted.join(component, "id"), threshold)
+        if found >= recall:
             break
+    else:
+        raise RuntimeError(f"after {passes} passes vectors have {found:.4f} of their links on average, less than {recall}")
     known = points.join(component, "id", "left").join(counted, "id", "left")
     known = known.select("v", F.coalesce("component", "id").alias("component_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = vectors.where(usable).join(known, "v").select("vec_id", "n_links", "component_id")
