@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontaminate, passages, quality, simhash, tokenize, toxicity, vectors
+from wordloom.llm import decontaminate, infill, lines, manifest, passages, quality, simhash, tokenize, toxicity, vectors
 
 
 def _ranks(path: str | None) -> str:
@@ -84,3 +84,32 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     stand, and the documents that keep them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return passages.merged_passages(passages.repeated_passages(docs))
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut at line ends for filling in its middle, and digests of
+    the output and of the text rebuilt from it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    cut = docs.select("doc_id", infill.fill_in_middle(F.col("text"), F.col("doc_id"), seed=7).alias("cut")).select("doc_id", "cut.*")
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its lines counted, before and after those went that an
+    earlier document has, and a digest of what is left."""
+    docs = lines.drop_repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle root of the documents, the proof of each and whether it still
+    holds once half of the documents have lost their line breaks."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, claimed = (manifest.digest_of(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), changed))
+    proved = manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed")))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
