@@ -22,19 +22,20 @@ from wordloom.operators.frequency import running_totals
 RUN = 3
 #: Spark stops recursive queries beyond so many rows in all; a climb has a row for each leaf and level.
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
-NODE = "struct<tree: string, level: int, pos: bigint>"
+#: A node's id is its place among the table's rows or groups times 64, plus its level.
+LEVELS, LINK, TOP = 64, 39, 40
 
 CLIMB = """
-WITH RECURSIVE climb(tree, pos, step, parent, place, folded, siblings) AS (
-  SELECT tree, pos, 0, parent, place, claimed, '' FROM {leaves}
+WITH RECURSIVE climb(row, step, parent, place, folded, siblings) AS (
+  SELECT row, 0, parent, place, unhex(claimed), CAST(array() AS array<binary>) FROM {leaves}
   UNION ALL
-  SELECT c.tree, c.pos, c.step + 1, n.parent, n.place,
+  SELECT c.row, c.step + 1, n.parent, n.place,
          CASE WHEN n.is_link THEN c.folded
-              ELSE sha2(array_join(transform(n.kids, (kid, i) -> CASE WHEN i = c.place THEN c.folded ELSE kid END), ''), 256) END,
-         array_join(filter(n.kids, (kid, i) -> i <> c.place), '')
+              ELSE unhex(sha2(array_join(transform(n.kids, (kid, i) -> lower(hex(CASE WHEN i = c.place THEN c.folded ELSE kid END))), ''), 256)) END,
+         filter(n.kids, (kid, i) -> i <> c.place)
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT * FROM climb
+SELECT row, step, siblings, CASE WHEN parent IS NULL THEN lower(hex(folded)) END AS folded_root FROM climb
 """
 
 
@@ -46,34 +47,33 @@ def digest_of(*values: Column) -> Column:
     return F.sha2(F.concat(*written), 256)
 
 
-def _node(tree: Column, level: int, pos: Column) -> Column:
-    return F.struct(tree.alias("tree"), F.lit(level).alias("level"), pos.alias("pos")).cast(NODE)
-
-
-def _linked(nodes: DataFrame, level: int, top: bool) -> DataFrame:
-    """``nodes`` (tree, size of its level, pos, ...) with parent and place in it.
-    The last node of a group's tree leads on to the group's link."""
-    last = F.lit(None).cast(NODE) if top else _node(F.col("tree"), -1, F.lit(0))
-    parent = F.when(F.col("size") > 1, _node(F.col("tree"), level + 1, F.floor(F.col("pos") / RUN))).otherwise(last)
-    return nodes.withColumn("parent", parent).withColumn("place", F.when(F.col("size") > 1, F.col("pos") % RUN).otherwise(0).cast("int"))
+def _linked(nodes: DataFrame, level: int) -> DataFrame:
+    """``nodes`` (start of their tree, size of its level, pos, ...) with their id,
+    their parent's and the place in it.  The last node of a group's tree leads on
+    to the group's link, that of the top tree has no parent."""
+    last = F.lit(None).cast("bigint") if level >= TOP else F.col("start") * LEVELS + LINK
+    split = F.col("size") > 1
+    return (
+        nodes.withColumn("node", (F.col("start") + F.col("pos")) * LEVELS + level)
+        .withColumn("parent", F.when(split, (F.col("start") + F.floor(F.col("pos") / RUN)) * LEVELS + level + 1).otherwise(last))
+        .withColumn("place", F.when(split, F.col("pos") % RUN).otherwise(0).cast("int"))
+    )
 
 
-def _grow(leaves: DataFrame, top: bool = False) -> tuple[list[DataFrame], DataFrame]:
-    """All levels above ``leaves`` (tree, size, pos, digest), and each tree's last node."""
-    levels, last, nodes = [], [leaves.where("size = 1").select("tree", "digest")], leaves
+def _grow(leaves: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
+    """All levels above ``leaves`` (start, size, pos, digest), which are at
+    ``level``, and each tree's last node."""
+    levels, last, nodes = [], [leaves.where("size = 1").select("start", "digest")], leaves
     left = leaves.agg(F.max("size")).first()[0] or 1
     while left > 1:
-        left = -(-left // RUN)
+        left, level = -(-left // RUN), level + 1
         runs = nodes.where("size > 1").groupBy(
-            "tree", F.ceil(F.col("size") / RUN).alias("size"), F.floor(F.col("pos") / RUN).alias("pos")
+            "start", F.ceil(F.col("size") / RUN).alias("size"), F.floor(F.col("pos") / RUN).alias("pos")
         )
         kids = runs.agg(F.sort_array(F.collect_list(F.struct("pos", "digest")))["digest"].alias("kids"))
         nodes = kids.withColumn("digest", F.sha2(F.array_join("kids", ""), 256)).checkpoint()
-        level = len(levels) + 1
-        levels.append(
-            _linked(nodes, level, top).select(_node(F.col("tree"), level, F.col("pos")).alias("node"), "parent", "place", "kids", F.lit(False).alias("is_link"))
-        )
-        last.append(nodes.where("size = 1").select("tree", "digest"))
+        levels.append(_linked(nodes, level).select("node", "parent", "place", "kids", F.lit(False).alias("is_link")))
+        last.append(nodes.where("size = 1").select("start", "digest"))
     return levels, reduce(DataFrame.union, last)
 
 
@@ -82,49 +82,49 @@ def prove(leaves: DataFrame) -> DataFrame:
 
     ``leaves`` has ``doc_id``, ``source`` (the group), ``leaf`` (the row's
     digest when the manifest is made) and ``claimed`` (its digest now).  Returns
-    doc_id, leaf, ``subroot`` (of the group), ``root``, ``proof`` (all sibling
-    digests on the way up, in order), ``folded_root`` (the root that follows from
-    the claimed digest and the siblings) and ``verified``, whether that is the root.
+    doc_id, leaf, ``subroot`` (of the group), ``root``, ``proof`` (the sibling
+    digests on the way up, in order, as binary values), ``folded_root`` (the root
+    that follows from the claimed digest and the siblings) and ``verified``,
+    whether that is the root.
 
     Groups are ordered by name, a null one first, their rows by doc_id, nulls
     first.  Rows that repeat an id are leaves of their own, in the order of their
     digests.  An empty table gives no rows.
     """
     spark = leaves.sparkSession
-    tree = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("-"))  # keeps the order; "" is the top tree
-    stored = leaves.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), "claimed").checkpoint()
-    order = [F.asc("doc_id"), F.asc("digest")]
-    placed = running_totals(stored, ["tree"], order, name="row").withColumn("pos", F.col("row") - 1)
-    placed = placed.join(stored.groupBy("tree").agg(F.count("*").alias("size")), "tree").checkpoint()
-    levels, subroots = _grow(placed)
+    group = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("-"))  # a null one comes first
+    stored = leaves.select(group.alias("group"), "doc_id", F.col("leaf").alias("digest"), "claimed").checkpoint()
+    placed = running_totals(stored, [], [F.asc("group"), F.asc("doc_id"), F.asc("digest")], name="row")
+    trees = placed.groupBy("group").agg(F.min("row").alias("start"), F.count("*").alias("size")).checkpoint()
+    placed = placed.join(trees, "group").select("row", "doc_id", "digest", "claimed", "start", "size", (F.col("row") - F.col("start")).alias("pos")).checkpoint()
+    levels, subroots = _grow(placed, 0)
 
     subroots = subroots.checkpoint()
-    groups = running_totals(subroots, [], [F.asc("tree")], name="row").select(
-        F.lit("").alias("tree"), F.lit(subroots.count()).cast("bigint").alias("size"), (F.col("row") - 1).alias("pos"), "digest", F.col("tree").alias("group")
+    groups = running_totals(subroots, [], [F.asc("start")], name="number").select(
+        F.lit(0).cast("bigint").alias("start"), F.lit(subroots.count()).alias("size"), (F.col("number") - 1).alias("pos"), "digest", F.col("start").alias("group")
     )
-    upper, root = _grow(groups, top=True)
+    upper, root = _grow(groups, TOP)
     root = root.first()
-    links = _linked(groups, 0, top=True).select(
-        _node(F.col("group"), -1, F.lit(0)).alias("node"), "parent", "place", F.array("digest").alias("kids"), F.lit(True).alias("is_link")
+    links = _linked(groups, TOP).select(
+        (F.col("group") * LEVELS + LINK).alias("node"), "parent", "place", F.array("digest").alias("kids"), F.lit(True).alias("is_link")
     )
-    nodes = reduce(DataFrame.union, [*levels, links, *upper]).repartition("node").checkpoint()
+    nodes = reduce(DataFrame.union, [*levels, links, *upper]).withColumn("kids", F.transform("kids", F.unhex)).repartition("node").checkpoint()
 
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        climb = spark.sql(CLIMB, leaves=_linked(placed, 0, top=False), nodes=nodes)
         climbed = (
-            climb.groupBy("tree", "pos")
-            .agg(F.max_by("folded", "step").alias("folded_root"), F.sort_array(F.collect_list(F.struct("step", "siblings"))).alias("steps"))
-            .select("tree", "pos", "folded_root", F.array_join("steps.siblings", "").alias("proof"))
+            spark.sql(CLIMB, leaves=_linked(placed, 0), nodes=nodes)
+            .groupBy("row")
+            .agg(F.max("folded_root").alias("folded_root"), F.flatten(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("proof"))
             .checkpoint()
         )
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     top = F.lit(root["digest"] if root else None)
     return (
-        placed.select("tree", "pos", "doc_id", F.col("digest").alias("leaf"))
-        .join(climbed, ["tree", "pos"])
-        .join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+        placed.select("row", "start", "doc_id", F.col("digest").alias("leaf"))
+        .join(climbed, "row")
+        .join(subroots.select("start", F.col("digest").alias("subroot")), "start")
         .select("doc_id", "leaf", "subroot", top.alias("root"), "proof", "folded_root", (F.col("folded_root") == top).alias("verified"))
     )
