@@ -25,9 +25,12 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 #: A node's id is its place among the table's rows or groups times 64, plus its level.
 LEVELS, LINK, TOP = 64, 39, 40
 
+#: The upper levels of all trees are broadcast, as many as have so many nodes in all (about 170 bytes each).
+BROADCAST_NODES = 50_000
+
 CLIMB = """
-WITH RECURSIVE climb(row, step, parent, place, folded, siblings) AS (
-  SELECT row, 0, parent, place, unhex(claimed), CAST(array() AS array<binary>) FROM {leaves}
+WITH RECURSIVE climb AS (
+  SELECT row, step, parent, place, folded, siblings FROM {start}
   UNION ALL
   SELECT c.row, c.step + 1, n.parent, n.place,
          CASE WHEN n.is_link THEN c.folded
@@ -35,7 +38,7 @@ WITH RECURSIVE climb(row, step, parent, place, folded, siblings) AS (
          filter(n.kids, (kid, i) -> i <> c.place)
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT row, step, siblings, CASE WHEN parent IS NULL THEN lower(hex(folded)) END AS folded_root FROM climb
+SELECT * FROM climb
 """
 
 
@@ -77,6 +80,27 @@ def _grow(leaves: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
     return levels, reduce(DataFrame.union, last)
 
 
+def _climb(start: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row for every leaf of ``start`` and every node above it, with the
+    siblings there and the digest that follows for the node.
+
+    The lower levels are joined, the upper ones, which have few nodes but are
+    most of the way, are broadcast."""
+    spark = start.sparkSession
+    sizes, upper, first = nodes.groupBy((F.col("node") % LEVELS).alias("level")).count().collect(), 0, LEVELS
+    for level, count in sorted(sizes, reverse=True):
+        if (upper := upper + count) > BROADCAST_NODES:
+            break
+        first = level
+    is_upper = F.coalesce(F.col("parent") % LEVELS >= first, F.lit(True))
+    done = None
+    if any(level < first for level, _ in sizes):
+        lower = spark.sql(CLIMB, start=start, nodes=nodes.where(F.col("node") % LEVELS < first)).checkpoint()
+        done, start = lower.where(~is_upper), lower.where(is_upper)
+    climbed = spark.sql(CLIMB, start=start, nodes=F.broadcast(nodes.where(F.col("node") % LEVELS >= first)))
+    return done.union(climbed) if done else climbed
+
+
 def prove(leaves: DataFrame) -> DataFrame:
     """Builds the manifest of ``leaves`` and checks every row against its root.
 
@@ -110,13 +134,19 @@ def prove(leaves: DataFrame) -> DataFrame:
     )
     nodes = reduce(DataFrame.union, [*levels, links, *upper]).withColumn("kids", F.transform("kids", F.unhex)).repartition("node").checkpoint()
 
+    start = _linked(placed, 0).select(
+        "row", F.lit(0).alias("step"), "parent", "place", F.unhex("claimed").alias("folded"), F.array().cast("array<binary>").alias("siblings")
+    )
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
         climbed = (
-            spark.sql(CLIMB, leaves=_linked(placed, 0), nodes=nodes)
+            _climb(start, nodes)
             .groupBy("row")
-            .agg(F.max("folded_root").alias("folded_root"), F.flatten(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("proof"))
+            .agg(
+                F.lower(F.hex(F.max(F.when(F.col("parent").isNull(), F.col("folded"))))).alias("folded_root"),
+                F.flatten(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("proof"),
+            )
             .checkpoint()
         )
     finally:
