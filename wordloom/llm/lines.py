@@ -170,8 +170,9 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2, shards: int | None = None) -> DataFrame:
     """``docs`` with each repeated line only in its first document.
 
-    Other columns stay as they are.  Two are added: ``n_lines`` of the text as it
-    was (a null or empty one has one empty line) and ``n_dropped``.  ``text`` is
+    Other columns stay as they are.  Two are added, or replaced if they exist:
+    ``n_lines`` of the text as it was (a null or empty one has one empty line)
+    and ``n_dropped``.  ``text`` is
     never null; it is empty if every line goes.
     """
     repeats = repeated_lines(docs, min_chars, min_documents, shards)
@@ -190,5 +191,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_documents: int
 
     function = F.arrow_udf(kept, "text string, n_lines bigint, n_dropped bigint").asNondeterministic()
     done = docs.join(repeats, docs["doc_id"] == repeats["__id"], "left").withColumn("__kept", function(docs["text"], F.col("__lines")))
-    columns = [F.col("__kept.text") if c == "text" else docs[c] for c in docs.columns]
+    columns = [F.col("__kept.text") if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return done.select(*columns, "__kept.n_lines", "__kept.n_dropped")

@@ -140,21 +140,23 @@ def prove(leaves: DataFrame) -> DataFrame:
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
+        on_the_way = _climb(start, nodes).where((F.size("siblings") > 0) | F.col("parent").isNull())
+        rows = placed.select("row", "doc_id", F.col("digest").alias("leaf"), "start").join(subroots.toDF("start", "subroot"), "start")
+        rows = rows.drop("start").unionByName(on_the_way, allowMissingColumns=True)
+        siblings = F.sort_array(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings"))))
+        is_root = F.col("folded").isNotNull() & F.col("parent").isNull()
         climbed = (
-            _climb(start, nodes)
-            .groupBy("row")
+            rows.groupBy("row")
             .agg(
-                F.lower(F.hex(F.max(F.when(F.col("parent").isNull(), F.col("folded"))))).alias("folded_root"),
-                F.flatten(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("proof"),
+                *(F.max(c).alias(c) for c in ("doc_id", "leaf", "subroot")),
+                F.lower(F.hex(F.max(F.when(is_root, F.col("folded"))))).alias("folded_root"),
+                F.flatten(siblings["siblings"]).alias("proof"),
             )
             .checkpoint()
         )
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     top = F.lit(root["digest"] if root else None)
-    return (
-        placed.select("row", "start", "doc_id", F.col("digest").alias("leaf"))
-        .join(climbed, "row")
-        .join(subroots.select("start", F.col("digest").alias("subroot")), "start")
-        .select("doc_id", "leaf", "subroot", top.alias("root"), "proof", "folded_root", (F.col("folded_root") == top).alias("verified"))
+    return climbed.select(
+        "doc_id", "leaf", "subroot", top.alias("root"), "proof", "folded_root", (F.col("folded_root") == top).alias("verified")
     )
