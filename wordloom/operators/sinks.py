@@ -23,7 +23,7 @@ def report_from_summary(summary: DataFrame, k: int = 10, rule_width: int = 46) -
     """Report lines (line_no, line) from a summary holding lang_name,
     run_order, top_words and total_words: per language in run order, its
     top line, its total line and a rule."""
-    position = F.row_number().over(Window.orderBy("run_order", "lang_code"))
+    position = F.row_number().over(Window.orderBy("run_order", "lang_name"))
     block = summary.select(
         position.alias("_block"),
         F.array(
