@@ -104,8 +104,7 @@ def word_counts_by_book_and_language_from_files(
     )
     tagged = src_files.language_files(files, src_lines.requested_languages(languages, codes))
     lines = src_files.file_lines(tagged, keep=("lang_code", "lang_dir", "rel_path"))
-    name = F.regexp_replace(F.substring_index("rel_path", "/", -1), r"\.txt$", "")
-    title = F.when(name.contains(" - "), F.regexp_extract(name, "(?s)^(.*) - ", 1)).otherwise(name)
+    title = src_files.book_title(F.col("rel_path"))
     lists = src_stop.lists_by_code(tables.stopword_entries(spark, root))
     words = tokens.content_words(lines, lists, keep=("lang_dir", "rel_path"))
     return (

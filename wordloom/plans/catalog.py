@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.plans import analysis, books, documents, files, incremental, lines
+from wordloom.plans import analysis, books, corrections, documents, files, incremental, likeness, lines, mixed, periods
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,7 +75,15 @@ JOBS: dict[str, Job] = {
     "stopword_list_audit": analysis.stopword_list_audit,
     "stopword_overlap_between_languages": analysis.stopword_overlap_between_languages,
     "unused_stopwords_by_language": analysis.unused_stopwords_by_language,
+    # books and words that are alike, vocabularies over time
+    "stylistic_neighbours_by_book": likeness.stylistic_neighbours_by_book,
+    "book_topics_by_language": likeness.book_topics_by_language,
+    "spelling_variants_by_language": likeness.spelling_variants_by_language,
+    "similar_words_by_language": likeness.similar_words_by_language,
+    "vocabulary_size_by_period": periods.vocabulary_size_by_period,
+    "frequencies_with_corrections": corrections.frequencies_with_corrections,
     # language identification
+    "language_switches_in_lines": mixed.language_switches_in_lines,
     "detect_language_by_stopwords": analysis.detect_language_by_stopwords,
     "train_language_classifier": analysis.train_language_classifier,
     "predict_missing_languages": analysis.predict_missing_languages,

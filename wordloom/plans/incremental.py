@@ -42,7 +42,8 @@ RUNS_SCHEMA = T.StructType(
 )
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if there is none yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -56,7 +57,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def last_run(spark: SparkSession, store: str) -> tuple[int, datetime | None]:
     """(version, cutoff) of the newest finished run; (0, None) if none."""
-    runs = _read_or_none(spark, f"{store}/runs", RUNS_SCHEMA)
+    runs = read_or_none(spark, f"{store}/runs", RUNS_SCHEMA)
     if runs is None:
         return 0, None
     row = runs.agg(F.max_by(F.struct("version", "cutoff"), "version").alias("r")).collect()[0]["r"]

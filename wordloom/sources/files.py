@@ -40,6 +40,12 @@ def file_name(lang_dir: Column | str = "lang_dir", rel_path: Column | str = "rel
     return F.concat_ws("/", d, p)
 
 
+def book_title(rel_path: Column) -> Column:
+    """The title a text file's name gives: up to its last " - ", or all of it."""
+    name = F.regexp_replace(F.substring_index(rel_path, "/", -1), r"\.txt$", "")
+    return F.when(name.contains(" - "), F.regexp_extract(name, "(?s)^(.*) - ", 1)).otherwise(name)
+
+
 def decoded_text(content: Column | str = "content", name: Column | None = None) -> Column:
     """File bytes decoded as UTF-8, byte order mark dropped.
 
