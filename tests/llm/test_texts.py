@@ -28,7 +28,8 @@ def odd_docs(spark):
 
 def test_encoder_equals_tiktoken():
     ranks = bpe.read_ranks(RANKS)
-    encoder, decoder = bpe.Encoder(ranks, max_words=50), bpe.Decoder(ranks)
+    encoder, decoder = bpe.Encoder(ranks, max_bytes=20_000), bpe.Decoder(ranks)
+    encoder.transducer.max_steps = 300  # so that full tables start anew
     known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(5)
     for _ in range(2000):

@@ -9,7 +9,7 @@ boundaries still possible, kept relative to the last token that all of them
 agree on; tokens are emitted as soon as all agree, which takes at most as many
 bytes as the longest token has.  States and steps are made when texts need them
 a second time and are then looked up; what is needed once, such as the end of a
-rare word, is followed boundary by boundary, longest token first.
+rare word, is run through in the same way without keeping its steps.
 
 Decoding is streamed as well: token ids become bytes in blocks, and
 :class:`Utf8Stream` turns bytes into text while it remembers an unfinished
@@ -29,6 +29,9 @@ import regex
 #: How the .tiktoken rank files cut a text into pieces; each piece is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: What a remembered word takes besides its characters and ids.
+WORD_BYTES = 220
+
 #: Finds a space that white space or the end of the text follows.
 WIDE_SPACE = regex.compile(r" (?:\s|$)").search
 
@@ -57,9 +60,9 @@ def merge(ranks: dict[bytes, int], text: bytes, until: int = 1) -> list[bytes]:
 
 class Transducer:
     """Encodes pieces of bytes.  ``max_steps`` bounds the steps that are kept,
-    ``max_pairs`` the neighbours whose fit is remembered."""
+    ``max_pairs`` the neighbours whose fit is remembered; full tables start anew."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 30_000, max_pairs: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 100_000, max_pairs: int = 500_000):
         if missing := 256 - sum(len(t) == 1 for t in ranks):
             raise ValueError(f"the rank table lacks {missing} of the 256 single bytes")
         self.ranks = ranks
@@ -74,21 +77,23 @@ class Transducer:
                 if node == len(self._token):
                     self._token.append(-1)
             self._token[node] = token
-        # For what is needed once: the longest token at a position (tokens as
-        # Latin-1, one character a byte), and the next shorter one that starts it.
-        self._longest = ahocorasick.Automaton()
-        self._sizes, self._shorter = {}, {}
+        # Finds all tokens in a piece (as Latin-1, one character a byte) in one pass.
+        found = ahocorasick.Automaton()
         for text, token in ranks.items():
-            self._longest.add_word(text.decode("latin-1"), token)
-            self._sizes[token] = len(text)
-            self._shorter[token] = next((ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in ranks), -1)
-        self._longest.make_automaton()
+            found.add_word(text.decode("latin-1"), token)
+        found.make_automaton()
+        self._found = found.iter
+        self._sizes = {token: len(text) for text, token in ranks.items()}
         self._inner = bytearray(len(self._token))
         for edge in self._tree:
             self._inner[edge >> 8] = 1
         self.max_steps, self.max_pairs = max_steps, max_pairs
         self._made: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[int, bool] = {}
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        """Forgets all states and steps."""
         # A state: the last emitted token and the live ways on from it, each as
         # (tree node of the token being read, tokens before it).
         self._states = [(-1, ((0,),))]
@@ -161,47 +166,40 @@ class Transducer:
         self._steps[state << 8 | byte] = to, out
         return to, out
 
-    def _follow(self, piece: bytes, at: int, last: int) -> list[int]:
-        """Tokens of ``piece`` from position ``at`` on, where ``last`` ends,
-        without new states.
-
-        At each boundary the longest token is tried first.  Only one sequence
-        leads to each position, so one that led nowhere is not tried again."""
-        text, length, found, dead = piece.decode("latin-1"), len(piece), [last], set()
-        longest, shorter, sizes, pairs = self._longest.iter_long, self._shorter, self._sizes, self._pairs
-        while at < length:
-            token = next(longest(text, at))[1]
-            while True:
-                end = at + sizes[token]
-                if end not in dead:
-                    before = found[-1]
-                    fits = pairs.get(before << 20 | token)
-                    if self._fits(before, token) if fits is None else fits:
-                        break
-                token = shorter[token]
-                while token < 0:
-                    dead.add(at)
-                    token = found.pop()
-                    at -= sizes[token]
-                    token = shorter[token]
-            found.append(token)
-            at = end
-        return found[1:]
+    def _run(self, piece: bytes, at: int, last: int) -> list[int]:
+        """Tokens of ``piece`` from ``at`` on, where token ``last`` ends, without
+        keeping steps.
+
+        ``ends`` has the token that ends at each boundary reached so far, or None:
+        exactly one sequence of tokens leads to a boundary, so that tells them all."""
+        sizes, pairs, fits = self._sizes, self._pairs, self._fits
+        ends = [last, *[None] * (len(piece) - at)]
+        for i, token in self._found(piece[at:].decode("latin-1")):
+            if ends[i + 1] is None and (before := ends[i + 1 - sizes[token]]) is not None:
+                known = pairs.get(before << 20 | token)
+                if fits(before, token) if known is None else known:
+                    ends[i + 1] = token
+        ids, end = [], len(ends) - 1
+        while end:
+            ids.append(ends[end])
+            end -= sizes[ids[-1]]
+        return ids[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
+        if len(self._steps) >= self.max_steps or len(self._needed) >= 4 * self.max_steps:
+            self._start_anew()
         steps, state, ids = self._steps, 0, []
         for byte in piece:
             edge = state << 8 | byte
             step = steps.get(edge)
             if step is None:
-                if edge not in self._needed or len(self._steps) >= self.max_steps:
-                    if len(self._needed) < 4 * self.max_steps:
-                        self._needed.add(edge)
+                if edge not in self._needed:
+                    self._needed.add(edge)
                     done = sum(map(self._sizes.__getitem__, ids))
-                    return ids + self._follow(piece, done, ids[-1] if ids else -1)
+                    return ids + self._run(piece, done, ids[-1] if ids else -1)
                 step = self._step(state, byte)
             state, out = step
             if out:
@@ -225,15 +223,19 @@ class Utf8Stream:
 
 
 class Encoder:
-    """Texts to token ids.  Up to ``max_words`` encoded words are
-    remembered; a full memory starts anew."""
+    """Texts to token ids.  Encoded words are remembered in up to about
+    ``max_bytes`` of memory; a full one starts anew."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_bytes: int = 96 << 20):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.max_words = max_words
+        self.max_bytes, self.held = max_bytes, 0
         self.words: dict[str, tuple[int, ...]] = {}
 
+    def _remember(self, word: str, ids: tuple[int, ...]) -> None:
+        self.words[word] = ids
+        self.held += WORD_BYTES + 4 * len(word) + 8 * len(ids)
+
     def _encode(self, text: str) -> tuple[int, ...]:
         ids: list[int] = []
         for piece in self.split(text):
@@ -243,7 +245,7 @@ class Encoder:
             if known is None:
                 known = self.transducer.encode(piece.encode("utf-8"))
                 if word and " " not in word:
-                    self.words[word] = tuple(known)
+                    self._remember(word, tuple(known))
             ids += known
         return tuple(ids)
 
@@ -255,12 +257,11 @@ class Encoder:
         if WIDE_SPACE(text):
             return [self._encode(text)]
         first, *words = text.split(" ")
-        known = self.words
-        if len(known) > self.max_words:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        return [self._encode(first), *map(known.__getitem__, words)]
+        if self.held > self.max_bytes:
+            self.words, self.held = {}, 0
+        for word in set(words).difference(self.words):
+            self._remember(word, self._encode(" " + word))
+        return [self._encode(first), *map(self.words.__getitem__, words)]
 
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(self.encode_words(text)))

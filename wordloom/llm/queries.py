@@ -23,8 +23,8 @@ def token_digests(spark: SparkSession, sf_dir: str, ranks_path: str | None = Non
     """Every document encoded and decoded again: number of tokens, digest of
     the ids and digest of the decoded text."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    encoded = tokenize.encode_documents(docs, _ranks(ranks_path))
-    return encoded.withColumn("decoded", tokenize.decode(F.col("tokens"), _ranks(ranks_path))).select(
+    encoded = docs.select("doc_id", tokenize.round_trip(F.col("text"), _ranks(ranks_path)).alias("both")).select("doc_id", "both.*")
+    return encoded.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -83,7 +83,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with passages that an earlier one has too: where they
     stand, and the documents that keep them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return passages.merged_passages(passages.repeated_passages(docs))
+    return passages.merged_passages(passages.repeated_passages(docs)).drop("text_hash")
 
 
 def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

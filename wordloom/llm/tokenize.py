@@ -67,6 +67,25 @@ def encode(text: Column, ranks_path: str) -> Column:
     return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
 
 
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """``tokens`` of ``text`` and the text ``decoded`` from them, as a struct.
+    One worker does both and holds the tables once; null counts as an empty text."""
+    lines = _rank_lines(ranks_path)
+
+    @_without_gc
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, decoder, out, ends, decoded = _encoder(lines), _decoder(lines), array("i"), [0], []
+        for value in texts:
+            for word in encoder.encode_words(value.as_py() or ""):
+                out.extend(word)
+            decoded.append(decoder.decode(out[ends[-1] :]))
+            ends.append(len(out))
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(out, np.int32)))
+        return pa.StructArray.from_arrays([tokens, pa.array(decoded, pa.string())], ["tokens", "decoded"])
+
+    return F.arrow_udf(both, "tokens array<int>, decoded string").asNondeterministic()(text)
+
+
 def decode(tokens: Column, ranks_path: str) -> Column:
     """The text of ``tokens``; null gives an empty text."""
     lines = _rank_lines(ranks_path)
