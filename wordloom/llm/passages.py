@@ -118,7 +118,7 @@ def lowest_shingles(words: np.ndarray, text: np.ndarray, band: int) -> tuple[np.
     return chosen[new], keys[new]
 
 
-def _rows(ids: np.ndarray, texts: list[bytes], bands: int) -> Iterator[pa.RecordBatch]:
+def _rows(ids: np.ndarray, hashes: np.ndarray, texts: list[bytes], bands: int) -> Iterator[pa.RecordBatch]:
     words, text = word_hashes(texts)
     first = np.searchsorted(text, np.arange(len(texts)))
     codes = ((words >> np.uint64(40)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
@@ -129,8 +129,11 @@ def _rows(ids: np.ndarray, texts: list[bytes], bands: int) -> Iterator[pa.Record
         near = np.where((around == inside) & (text[inside] == text[places][:, None]), codes[inside], 0).astype(np.uint8)
         context = pa.FixedSizeBinaryArray.from_buffers(pa.binary(near.shape[1]), len(near), [None, pa.py_buffer(np.ascontiguousarray(near))])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), context.cast(pa.binary()), pa.array(ids[text[places]]), pa.array((places - first[text[places]]).astype(np.int32))],
-            ["key", "context", "doc_id", "word"],
+            [
+                pa.array(keys.view(np.int64)), context.cast(pa.binary()), pa.array(ids[text[places]]), pa.array(hashes[text[places]]),
+                pa.array((places - first[text[places]]).astype(np.int32)),
+            ],
+            ["key", "context", "doc_id", "text_hash", "word"],
         )
 
 
@@ -245,20 +248,21 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2)
     """Passages of 50 words and more that an earlier document has too.
 
     ``docs`` has ``doc_id`` and ``text``; further columns are ignored.  Returns
-    doc_id, ``first_doc_id`` (the document that keeps the passage), ``start``
-    and ``end``, counted in words from 0.  Passages of a document may overlap.
+    doc_id, ``text_hash`` (xxhash64 of the text, which tells rows with the same id
+    apart), ``first_doc_id`` (the document that keeps the passage), ``start`` and
+    ``end``, counted in words from 0.  Passages of a document may overlap.
     Text that only repeats within one document is left alone, and so are null,
-    empty and shorter texts and rows without an id; rows that repeat an id are
-    one document.
+    empty and shorter texts and rows without an id; what rows with the same id
+    share with each other stays too.
     """
 
     def rows(batches):
         for batch in batches:
-            ids, texts = batch["doc_id"].to_numpy(), [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            ids, hashes, texts = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
             sizes, start = np.cumsum([len(t) for t in texts]), 0
             while start < len(ids):
                 end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SECTION)))
-                yield from _rows(ids[start:end], texts[start:end], bands)
+                yield from _rows(ids[start:end], hashes[start:end], texts[start:end], bands)
                 start = end
 
     def verified(batches):
@@ -283,24 +287,25 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2)
             table = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False))) if len(keys) else table
             if not table.num_rows:
                 continue
-            keys, ids, places = (table[c].to_numpy() for c in ("key", "doc_id", "word"))
+            keys, ids, hashes, places = (table[c].to_numpy() for c in ("key", "doc_id", "text_hash", "word"))
             near = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint8).reshape(len(keys), -1)
             row, start, end, first = earlier_spans(keys, ids, near, similarity)
             low = places[row].astype(np.int64) + AROUND[0]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], low + start, low + end, first)], ["doc_id", "start", "end", "first_doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], hashes[row], low + start, low + end, first)], ["doc_id", "text_hash", "start", "end", "first_doc_id"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInArrow(rows, "key bigint, context binary, doc_id bigint, word int")
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    found = texts.mapInArrow(rows, "key bigint, context binary, doc_id bigint, text_hash bigint, word int")
     found = found.repartition(parts, "key").sortWithinPartitions("key")
-    found = found.mapInArrow(verified, "doc_id bigint, start bigint, end bigint, first_doc_id bigint")
-    return found.groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
+    found = found.mapInArrow(verified, "doc_id bigint, text_hash bigint, start bigint, end bigint, first_doc_id bigint")
+    return found.groupBy("doc_id", "text_hash", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"))
 
 
 def merged_passages(passages: DataFrame) -> DataFrame:
     """One row per document with its repeated passages joined where they touch:
-    doc_id, ``first_doc_ids`` and ``spans`` (start and end in words)."""
+    doc_id, text_hash, ``first_doc_ids`` and ``spans`` (start and end in words)."""
     span = F.struct("start", "end")
-    grouped = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("all"), F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"))
+    grouped = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("all"), F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"))
 
     def add(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -309,7 +314,7 @@ def merged_passages(passages: DataFrame) -> DataFrame:
         return F.when(span["start"] <= last["end"], joined).otherwise(F.concat(spans, F.array(span)))
 
     empty = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    return grouped.select("doc_id", "first_doc_ids", F.aggregate("all", empty, add).alias("spans"))
+    return grouped.select("doc_id", "text_hash", "first_doc_ids", F.aggregate("all", empty, add).alias("spans"))
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -336,8 +341,8 @@ def remove_repeats(docs: DataFrame, similarity: float = 0.8, bands: int = 2) ->
         return pa.array([cut(t, [(s["start"], s["end"]) for s in found]) if t and found else t for t, found in pairs], pa.string())
 
     repeats = merged_passages(repeated_passages(docs, similarity, bands))
-    spans = repeats.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left")
+    spans = repeats.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
+    joined = docs.join(spans, (docs["doc_id"] == spans["__id"]) & (F.xxhash64(docs["text"]) == spans["__hash"]), "left")
     shorter = joined.withColumn("text", F.arrow_udf(texts, "string").asNondeterministic()(docs["text"], F.col("__spans")))
     shorter = shorter.where(F.col("__spans").isNull() | (F.trim(F.col("text")) != ""))
     if "n_chars" in docs.columns:

@@ -104,11 +104,11 @@ def near_links(prints: DataFrame, max_bits: int = 4, crowd: int = 50) -> DataFra
     return links.union(met.distinct())
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fingerprint and group of every document.
 
-    ``docs`` has ``doc_id`` and ``text``; further columns are ignored.  Returns
-    doc_id, ``fp`` and ``component_id``, the smallest id among the documents
+    ``docs`` has ``doc_id`` and ``text``; further columns are ignored but for
+    those named in ``keep``.  Returns them after doc_id, then ``fp`` and ``component_id``, the smallest id among the documents
     that a chain of close fingerprints reaches (null if none of them has an
     id).  Repeated rows stay, null and empty texts form one group, an empty
     table gives no rows.
@@ -116,9 +116,9 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     Equal fingerprints are one row before any joining, so a group of identical
     copies, however large, costs no more than one document.
     """
-    prints = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")).checkpoint()
+    prints = docs.select("doc_id", *keep, fingerprint(F.col("text"), words).alias("fp")).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     component = connected_components(near_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     member = distinct.join(component, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(member.join(smallest, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(member.join(smallest, "component").select("fp", "component_id"), "fp").select("doc_id", *keep, "fp", "component_id")
