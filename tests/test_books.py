@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.plans import books, documents
 
@@ -73,3 +74,10 @@ def test_phrases_beat_chance(spark, root):
     want = 2 * (6 * math.log(14 / 6) + 8 * math.log(14 / 8))
     assert (row.lang, row.first, row.second, row.freq) == ("en", "red", "fox", 6)
     assert abs(row.score - want) < 1e-9
+
+
+def test_phrase_scores_of_billions_of_pairs(spark):
+    counts = [F.lit(n).cast("bigint") for n in (4_000_000_000, 5_000_000_000, 6_000_000_000, 9_000_000_000)]
+    small = [F.lit(n).cast("bigint") for n in (4, 5, 6, 9)]
+    large, one = spark.range(1).select(documents.likelihood_ratio(*counts), documents.likelihood_ratio(*small)).first()
+    assert large == pytest.approx(one * 1e9)

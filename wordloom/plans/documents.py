@@ -7,7 +7,7 @@ fixed set given below rather than a table.  Words follow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import words_array
@@ -64,6 +64,21 @@ def documents_language_summary(spark: SparkSession, root: str, k: int = 10) -> D
     return summary.select("lang", "distinct_words", "top_words", "total_words")
 
 
+def likelihood_ratio(both: Column, first: Column, second: Column, pairs: Column) -> Column:
+    """How unlikely it is by chance that of so many ``pairs``, ``first`` begin with
+    one word, ``second`` end with another and ``both`` do both."""
+    both, first, second, pairs = (c.cast("double") for c in (both, first, second, pairs))  # products of counts pass 64 bits
+
+    def part(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * pairs / (row * column))).otherwise(0.0)
+
+    rest = pairs - first - second + both
+    return 2 * (
+        part(both, first, second) + part(first - both, first, pairs - second)
+        + part(second - both, pairs - first, second) + part(rest, pairs - first, pairs - second)
+    )
+
+
 def documents_phrases_by_language(
     spark: SparkSession, root: str, min_freq: int = 5, min_score: float = 10.83
 ) -> DataFrame:
@@ -83,20 +98,13 @@ def documents_phrases_by_language(
     )
     for side in ("first", "second"):
         pairs = pairs.join(_stopwords(spark).withColumnRenamed("word", side), ["lang", side], "left_anti")
-    n, r, k, both = F.col("n"), F.col("r"), F.col("k"), F.col("freq")
-
-    def part(seen, row, column):
-        return F.when(seen > 0, seen * F.log(seen * n / (row * column.cast("double")))).otherwise(0.0)
-
-    score = 2 * (
-        part(both, r, k) + part(r - both, r, n - k) + part(k - both, n - r, k) + part(n - r - k + both, n - r, n - k)
-    )
+    both, r, k, n = (F.col(c) for c in ("freq", "r", "k", "n"))
     return (
         pairs.where(both >= min_freq)
         .join(pairs.groupBy("lang", "first").agg(F.sum("freq").alias("r")), ["lang", "first"])
         .join(pairs.groupBy("lang", "second").agg(F.sum("freq").alias("k")), ["lang", "second"])
         .join(pairs.groupBy("lang").agg(F.sum("freq").alias("n")), "lang")
-        .where(both * n > r * k.cast("double"))
-        .select("lang", "first", "second", "freq", score.alias("score"))
+        .where(both.cast("double") * n > r.cast("double") * k)
+        .select("lang", "first", "second", "freq", likelihood_ratio(both, r, k, n).alias("score"))
         .where(F.col("score") >= min_score)
     )
