@@ -26,7 +26,7 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 LEVELS, LINK, TOP = 64, 39, 40
 
 #: The upper levels of all trees are broadcast, as many as have so many nodes in all (about 170 bytes each).
-BROADCAST_NODES = 50_000
+BROADCAST_NODES = 5_000
 
 CLIMB = """
 WITH RECURSIVE climb AS (
