@@ -134,8 +134,8 @@ def test_manifest_by_plain_loop(docs, monkeypatch, broadcast):
             for place, run in way + above:
                 proof += run[:place] + run[place + 1 :]
                 folded = sha("".join([*run[:place], folded, *run[place + 1 :]]))
-            want.append((doc_id, leaf, trees[source][0], root, proof, folded, folded == root))
-    rows = [(*r[:4], [p.hex() for p in r.proof], *r[5:]) for r in got]
+            want.append((doc_id, leaf, trees[source][0], root, "".join(proof), folded, folded == root))
+    rows = [(*r[:4], r.proof.hex(), *r[5:]) for r in got]
     assert sorted(map(repr, rows)) == sorted(map(repr, want))
     assert {r.verified for r in got} == {True, False}
 
@@ -144,5 +144,5 @@ def test_manifest_of_one_row_and_of_none(spark):
     leaf = manifest.digest_of(F.lit(1), F.lit(None))
     one = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"), leaf.alias("leaf"), leaf.alias("claimed"))
     (row,) = manifest.prove(one).collect()
-    assert row.leaf == row.subroot == row.root == row.folded_root == sha("1:1-") and row.proof == [] and row.verified
+    assert row.leaf == row.subroot == row.root == row.folded_root == sha("1:1-") and row.proof == b"" and row.verified
     assert manifest.prove(one.limit(0)).collect() == []

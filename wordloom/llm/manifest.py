@@ -35,7 +35,9 @@ WITH RECURSIVE climb AS (
   SELECT c.row, c.step + 1, n.parent, n.place,
          CASE WHEN n.is_link THEN c.folded
               ELSE unhex(sha2(array_join(transform(n.kids, (kid, i) -> lower(hex(CASE WHEN i = c.place THEN c.folded ELSE kid END))), ''), 256)) END,
-         filter(n.kids, (kid, i) -> i <> c.place)
+         concat(CASE WHEN c.place = 0 THEN X'' ELSE n.kids[0] END,
+                CASE WHEN c.place = 1 OR size(n.kids) < 2 THEN X'' ELSE n.kids[1] END,
+                CASE WHEN c.place = 2 OR size(n.kids) < 3 THEN X'' ELSE n.kids[2] END)
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
 SELECT * FROM climb
@@ -68,13 +70,14 @@ def _grow(leaves: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
     ``level``, and each tree's last node."""
     levels, last, nodes = [], [leaves.where("size = 1").select("start", "digest")], leaves
     left = leaves.agg(F.max("size")).first()[0] or 1
+    tasks = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while left > 1:
-        left, level = -(-left // RUN), level + 1
+        left, level, tasks = -(-left // RUN), level + 1, -(-tasks // RUN)  # every level is a third of the last
         runs = nodes.where("size > 1").groupBy(
             "start", F.ceil(F.col("size") / RUN).alias("size"), F.floor(F.col("pos") / RUN).alias("pos")
         )
         kids = runs.agg(F.sort_array(F.collect_list(F.struct("pos", "digest")))["digest"].alias("kids"))
-        nodes = kids.withColumn("digest", F.sha2(F.array_join("kids", ""), 256)).checkpoint()
+        nodes = kids.withColumn("digest", F.sha2(F.array_join("kids", ""), 256)).coalesce(tasks).checkpoint()
         levels.append(_linked(nodes, level).select("node", "parent", "place", "kids", F.lit(False).alias("is_link")))
         last.append(nodes.where("size = 1").select("start", "digest"))
     return levels, reduce(DataFrame.union, last)
@@ -107,7 +110,7 @@ def prove(leaves: DataFrame) -> DataFrame:
     ``leaves`` has ``doc_id``, ``source`` (the group), ``leaf`` (the row's
     digest when the manifest is made) and ``claimed`` (its digest now).  Returns
     doc_id, leaf, ``subroot`` (of the group), ``root``, ``proof`` (the sibling
-    digests on the way up, in order, as binary values), ``folded_root`` (the root
+    digests on the way up, one after the other, 32 bytes each), ``folded_root`` (the root
     that follows from the claimed digest and the siblings) and ``verified``,
     whether that is the root.
 
@@ -135,12 +138,12 @@ def prove(leaves: DataFrame) -> DataFrame:
     nodes = reduce(DataFrame.union, [*levels, links, *upper]).withColumn("kids", F.transform("kids", F.unhex)).repartition("node").checkpoint()
 
     start = _linked(placed, 0).select(
-        "row", F.lit(0).alias("step"), "parent", "place", F.unhex("claimed").alias("folded"), F.array().cast("array<binary>").alias("siblings")
+        "row", F.lit(0).alias("step"), "parent", "place", F.unhex("claimed").alias("folded"), F.lit(b"").alias("siblings")
     )
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        on_the_way = _climb(start, nodes).where((F.size("siblings") > 0) | F.col("parent").isNull())
+        on_the_way = _climb(start, nodes).where((F.octet_length("siblings") > 0) | F.col("parent").isNull())
         rows = placed.select("row", "doc_id", F.col("digest").alias("leaf"), "start").join(subroots.toDF("start", "subroot"), "start")
         rows = rows.drop("start").unionByName(on_the_way, allowMissingColumns=True)
         siblings = F.sort_array(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings"))))
@@ -150,7 +153,7 @@ def prove(leaves: DataFrame) -> DataFrame:
             .agg(
                 *(F.max(c).alias(c) for c in ("doc_id", "leaf", "subroot")),
                 F.lower(F.hex(F.max(F.when(is_root, F.col("folded"))))).alias("folded_root"),
-                F.flatten(siblings["siblings"]).alias("proof"),
+                F.aggregate(siblings["siblings"], F.lit(b""), lambda proof, more: F.concat(proof, more)).alias("proof"),
             )
             .checkpoint()
         )

@@ -112,5 +112,4 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     leaf, claimed = (manifest.digest_of(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), changed))
     proved = manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed")))
-    proof = F.array_join(F.transform("proof", lambda digest: F.lower(F.hex(digest))), "")
-    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", "verified")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root", "verified")
