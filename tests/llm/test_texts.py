@@ -175,6 +175,16 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = ["Seven grey herons, at dawn?", " owl\u00a0", "...", "\u00a0", "", None]
+    texts = ["(seven  grey herons, at dawn?)", "x seven grey\nherons, at dawn? y", "sixtyseven grey herons, at dawn?", "An owl's owlet: OWL", "knowl... owls", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert found == [(1, 0, 2, 29, 0), (3, 1, 3, 6, 0), (3, 1, 16, 19, 0)]
+    assert {r.doc_id for r in decontaminate.remove_leaked(docs, benchmark).collect()} == {0, 2, 3, 4, 5}
+
+
 def test_quality_ranks_held_out_documents(spark):
     good = [(i, " ".join(words(60, 100 + i)), 1) for i in range(60)]
     poor = [(i, " ".join(w.upper() + "!!" for w in words(60, 100 + i)), 0) for i in range(60, 100)]
@@ -208,3 +218,24 @@ def test_toxicity_by_labelled_examples(spark):
     assert all(len(r.j.evidence) == 15 for r in judged if r.toxic)
 
 
+
+
+def test_toxicity_depends_on_the_share_of_insults(spark):
+    # Made-up insults that share their first letters only; harmless texts hold one now and then.
+    def insults(n, seed):
+        return ["grumb" + w for w in words(n, seed)]
+
+    mild = [(i, " ".join(words(200, 300 + i) + insults(i % 3 == 0, i)), 0) for i in range(120)]
+    rude = [(i, " ".join(words(200, 300 + i) + insults(8, i)), 1) for i in range(120, 160)]
+    rows = spark.createDataFrame([*mild, *rude, *rude], "doc_id long, text string, toxic int")
+    model = toxicity.learn(rows.drop("toxic"), rows.where("doc_id % 2 = 0"))
+    judged = rows.withColumn("j", toxicity.judge(F.col("text"), model)).collect()
+    assert all((r.j.score >= 0.7) == bool(r.toxic) for r in judged)
+    assert len(model[0]) == 80
+
+
+def test_toxicity_without_examples_or_documents(spark):
+    rows = spark.createDataFrame([(1, "one", 0), (2, None, None)], "doc_id long, text string, toxic int")
+    for docs, labels in ((rows, rows.limit(0)), (rows.limit(0), rows), (rows, rows)):
+        model = toxicity.learn(docs.select("doc_id", "text"), labels)
+        assert all(0 <= r.j.score < 0.7 for r in rows.select(toxicity.judge(F.col("text"), model).alias("j")).collect())

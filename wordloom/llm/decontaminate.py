@@ -53,11 +53,21 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+#: Items with fewer characters must stand as whole words, without edits.
+SHORT = 40
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether the stretch from start to end neither begins nor ends inside a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Finder:
-    """Looks for ``items`` (id and text) with at most ``error_rate`` of their characters edited."""
+    """Looks for ``items`` (id and text) with at most ``error_rate`` of their
+    characters edited, and for short ones as they are."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
-        self.items = [(i, plain(text), int(len(text) * error_rate)) for i, text in items]
+        self.items = [(i, plain(text), int(len(text) * error_rate) if len(text) >= SHORT else 0) for i, text in items]
         pieces = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -80,6 +90,11 @@ class Finder:
             for start in sorted(places):
                 if start <= done:
                     continue  # within the stretch of a match or of the last comparison
+                if len(item) < SHORT:
+                    if stands_alone(text, start, start + len(item)):
+                        found.append({"item_id": item_id, "start": start, "end": start + len(item), "edits": 0})
+                        done = start + len(item) - 1
+                    continue
                 low = max(0, start - budget)
                 edits, end = best_match(item, text[low : start + len(item) + budget])
                 if edits <= budget:
@@ -95,13 +110,16 @@ def _finder(items: tuple[tuple[int, str], ...], error_rate: float) -> Finder:
     return Finder(items, error_rate)
 
 
-def item_blocks(benchmark: DataFrame, min_chars: int = 40, block_chars: int = 4_000_000) -> Iterator[tuple[tuple[int, str], ...]]:
+def item_blocks(benchmark: DataFrame, min_chars: int = 1, block_chars: int = 4_000_000) -> Iterator[tuple[tuple[int, str], ...]]:
     """The benchmark's items (``item_id``, ``text``) in blocks of bounded size.
 
-    Repeated texts count once, under their smallest id.  Null texts and texts
-    shorter than ``min_chars`` are left out: they occur by chance.
+    Repeated texts count once, under their smallest id; white space around them
+    does not count.  Null texts, texts without a letter or digit and texts shorter
+    than ``min_chars`` are left out.
     """
-    items = benchmark.where(F.length("text") >= min_chars).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = benchmark.select("item_id", F.regexp_replace("text", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "").alias("text"))
+    items = items.where((F.length("text") >= min_chars) & F.col("text").rlike(r"[\p{L}\p{N}]"))
+    items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
     block, size = [], 0
     for row in items.orderBy("item_id", "text").toLocalIterator():
         if size + len(row["text"]) > block_chars and block:
@@ -131,7 +149,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05)
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; further columns are ignored and repeated documents are reported
-    again.  The documents are read once for each block of benchmark items.
+    again.  Items under 40 characters are found where they stand as whole words,
+    without edits.  The documents are read once for each block of benchmark items.
     """
     found = None
     for items in item_blocks(benchmark):
@@ -142,8 +161,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05)
     return found
 
 
-def remove_leaked(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage, columns unchanged."""
-    for items in item_blocks(benchmark):
+def remove_leaked(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 20) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage, columns unchanged.
+    Items shorter than ``min_chars`` remove nothing: a document that says "yes" has
+    not leaked the answer "yes"."""
+    for items in item_blocks(benchmark, min_chars):
         docs = docs.where(F.size(matches(docs["text"], items, error_rate)) == 0)
     return docs

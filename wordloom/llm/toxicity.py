@@ -1,8 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
 Examples and documents are TF-IDF vectors over terms that tell toxic from other
-examples.  The nearest examples by exact cosine vote with their closeness as
-weight; they are also the evidence for the score.
+examples, and one more term for the length of the text, as a term that stands
+once in a long text says less than one that fills a short one.  The nearest
+examples by exact cosine vote with their closeness as weight; they are also the
+evidence for the score.  How votes turn into a probability is learnt from the
+examples, each judged by the others.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+").findall
+#: The term that counts all words of a text, and its weight.
+LENGTH, LENGTH_WEIGHT = "", 2.0
 
 
 def terms(text: str, wanted: Set[str] | None = None) -> dict[str, int]:
     """Lower-case words of ``text`` and their first four and five letters
-    (marked with a star), with the number of times each occurs; only those in
-    ``wanted``, if given."""
+    (marked with a star), with the number of times each occurs, and the number of
+    all words under ``LENGTH``.  With ``wanted``, only terms in there count, and a
+    text that has none of them gives nothing."""
     words = WORDS(text.lower())
     distinct = set(words)
     starts = {word[:size] + "*" for size in (4, 5) for word in distinct if len(word) > size}
@@ -32,7 +38,7 @@ def terms(text: str, wanted: Set[str] | None = None) -> dict[str, int]:
         if not distinct and not starts:
             return {}
     counts = Counter(words)
-    found = {word: counts[word] for word in distinct}
+    found = {word: counts[word] for word in distinct} | {LENGTH: len(words)}
     for word, n in counts.items() if starts else ():
         for size in (4, 5):
             if len(word) > size and (start := word[:size] + "*") in starts:
@@ -40,24 +46,19 @@ def terms(text: str, wanted: Set[str] | None = None) -> dict[str, int]:
     return found
 
 
-def telling_terms(examples: list[tuple[dict[str, int], bool]], least: float = 15.0, odds: float = 10.0) -> list[str]:
+def telling_terms(examples: DataFrame, least: float = 10.0, odds: float = 5.0) -> list[str]:
     """Terms whose presence goes with the label: a log-likelihood ratio of at
-    least ``least`` and odds that differ by a factor of ``odds`` or more."""
-    toxic, other = Counter(), Counter()
-    for found, label in examples:
-        (toxic if label else other).update(found.keys())
-    n1 = sum(label for _, label in examples)
-    n0 = len(examples) - n1
-    share, chosen = n1 / max(1, len(examples)), []
-    for term in toxic.keys() | other.keys():
-        a, b = toxic[term], other[term]
-        ratio = (a + 0.5) * (n0 - b + 0.5) / ((b + 0.5) * (n1 - a + 0.5))
-        if 1 / odds < ratio < odds:
-            continue
-        expected = (a + b) * share, (a + b) * (1 - share)
-        if 2 * sum(x * np.log(x / e) for x, e in zip((a, b), expected) if x) >= least:
-            chosen.append(term)
-    return sorted(chosen)
+    least ``least`` and odds that differ by a factor of ``odds`` or more.
+    ``examples`` has ``toxic`` and ``terms``, an array without repeats."""
+    sizes = examples.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
+    n1, n0 = float(sizes["toxic"]), float(sizes["other"])
+    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+    counts = counts.agg(F.count_if("toxic").cast("double").alias("a"), F.count_if(~F.col("toxic")).cast("double").alias("b"))
+    a, b, share = F.col("a"), F.col("b"), n1 / max(1.0, n1 + n0)
+    ratio = (a + 0.5) * (n0 - b + 0.5) / ((b + 0.5) * (n1 - a + 0.5))
+    gain = sum(F.when(x > 0, x * F.ln(x / ((a + b) * part))).otherwise(0.0) for x, part in ((a, share), (b, 1 - share)))
+    chosen = counts.where(((ratio >= odds) | (ratio <= 1 / odds)) & (2 * gain >= least))
+    return sorted(row["term"] for row in chosen.select("term").collect())
 
 
 class Index:
@@ -105,14 +106,15 @@ class Index:
 
 
 class Model:
-    """Scores texts by the ``k`` nearest of ``examples`` (id, term counts, label)."""
-
-    def __init__(self, examples: list[tuple[int, dict[str, int], bool]], idf: dict[str, float], k: int = 15):
-        self.idf, self.k = idf, k
-        vectors = [self._unit(found) for _, found, _ in examples]
-        full = [i for i, vector in enumerate(vectors) if vector]
-        self.index = Index([examples[i][0] for i in full], [examples[i][2] for i in full], [vectors[i] for i in full])
-        rest = [label for (_, _, label), vector in zip(examples, vectors) if not vector]
+    """Scores texts by the ``k`` nearest of ``examples`` (id, term counts, label).
+    ``scale`` turns the log-odds of votes into those of the score."""
+
+    def __init__(self, examples: list[tuple[int, dict[str, int], bool]], idf: dict[str, float], scale: tuple[float, float] = (1.0, 0.0), k: int = 15):
+        self.idf, self.scale, self.k = idf, scale, k
+        full = [example for example in examples if example[1]]
+        self.vectors = [self._unit(found) for _, found, _ in full]
+        self.index = Index([i for i, _, _ in full], [label for _, _, label in full], self.vectors)
+        rest = [label for _, found, label in examples if not found]
         self.base = (sum(rest) + 0.1) / (len(rest) + 1)
 
     def _unit(self, counts: dict[str, int]) -> dict[str, float]:
@@ -120,21 +122,42 @@ class Model:
         norm = np.sqrt(sum(w * w for w in weights.values()))
         return {t: w / norm for t, w in weights.items()} if norm else {}
 
+    def _votes(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Log-odds of the share of toxic examples, weighted by closeness."""
+        prior = 0.8
+        share = (cosines @ self.index.labels[rows] + prior * self.base) / (cosines.sum() + prior)
+        return float(np.log(share / (1 - share)))
+
     def judge(self, text: str) -> tuple[float, list[int]]:
         """Score between 0 and 1 and the ids of the nearest examples."""
         vector = self._unit(terms(text, self.idf.keys()))
         if not vector:
             return self.base, []
         rows, cosines = self.index.nearest(vector, self.k)
-        prior = 0.8
-        votes = cosines @ self.index.labels[rows] + prior * self.base
-        return float(votes / (cosines.sum() + prior)), self.index.ids[rows].tolist()
+        slope, offset = self.scale
+        return float(1 / (1 + np.exp(-slope * self._votes(rows, cosines) - offset))), self.index.ids[rows].tolist()
+
+    def calibrate(self) -> tuple[float, float]:
+        """The ``scale`` that fits the examples' labels best when each is judged by
+        the others: a logistic regression, held near (1, 0) where examples are few."""
+        votes = []
+        for row, vector in enumerate(self.vectors):
+            rows, cosines = self.index.nearest(vector, self.k + 1)
+            others = np.flatnonzero(rows != row)[: self.k]
+            votes.append((self._votes(rows[others], cosines[others]), 1.0))
+        x, start = np.array(votes).reshape(-1, 2), np.array([1.0, 0.0])
+        scale = start
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ scale))
+            slope = x.T @ (p - self.index.labels) + 0.1 * (scale - start)
+            scale = scale - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        return float(scale[0]), float(scale[1])
 
 
 @lru_cache(maxsize=1)
 def _model(key: tuple) -> Model:
-    examples, idf = key
-    return Model([(i, dict(found), label) for i, found, label in examples], dict(idf))
+    examples, idf, scale = key
+    return Model([(i, dict(found), label) for i, found, label in examples], dict(idf), scale)
 
 
 def document_shares(docs: DataFrame, chosen: list[str]) -> dict[str, float]:
@@ -157,14 +180,34 @@ def document_shares(docs: DataFrame, chosen: list[str]) -> dict[str, float]:
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> tuple:
     """A model from ``labels`` (``doc_id`` and ``toxic``) of at most
-    ``max_rows`` documents, taken by hash; term frequencies cover all ``docs``."""
-    some = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").orderBy("doc_id", "toxic")
-    examples = [(row["doc_id"], terms(row["text"] or ""), row["toxic"] > 0) for row in rows.toLocalIterator()]
-    chosen = telling_terms([(found, label) for _, found, label in examples])
-    idf = document_shares(docs, chosen) if chosen else {}
-    kept = tuple((i, tuple((t, n) for t, n in found.items() if t in idf), label) for i, found, label in examples)
-    return kept, tuple(idf.items())
+    ``max_rows`` documents, taken by hash; term frequencies cover all ``docs``.
+
+    Of documents that repeat an id, the text with the lowest hash is the example,
+    and a document with different labels counts as toxic.  Without labels every
+    text gets the same score."""
+    some = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(some), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).checkpoint()
+
+    def counts(wanted: Set[str] | None):
+        def of(batches):
+            for batch in batches:
+                found = [terms(text.as_py(), wanted) for text in batch["text"]]
+                kept = [list(f.keys() - {LENGTH}) if wanted is None else list(f) for f in found]
+                numbers = [[f[t] for t in names] for f, names in zip(found, kept)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].cast(pa.int64()), batch["toxic"], pa.array(kept, pa.list_(pa.string())), pa.array(numbers, pa.list_(pa.int64()))],
+                    ["doc_id", "toxic", "terms", "counts"],
+                )
+
+        return texts.mapInArrow(of, "doc_id bigint, toxic boolean, terms array<string>, counts array<bigint>")
+
+    chosen = telling_terms(counts(None))
+    idf = document_shares(docs, chosen) | {LENGTH: LENGTH_WEIGHT} if chosen else {}
+    rows = sorted(counts(frozenset(chosen)).collect())
+    examples = tuple((row["doc_id"], tuple(sorted(zip(row["terms"], row["counts"]))), row["toxic"]) for row in rows)
+    return examples, tuple(idf.items()), _model((examples, tuple(idf.items()), (1.0, 0.0))).calibrate()
 
 
 def judge(text: Column, model: tuple) -> Column:
