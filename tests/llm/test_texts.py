@@ -202,7 +202,7 @@ def test_nearest_examples_by_brute_force():
     for _ in range(300):
         some = pick.random(12) * (pick.random(12) < 0.3)
         vectors.append({str(t): w / np.linalg.norm(some) for t, w in enumerate(some) if w})
-    index = toxicity.Index(list(range(300)), [False] * 300, vectors)
+    index = toxicity.Index(list(range(300)), [False] * 300, vectors, block=32)
     for query in filter(None, vectors[:50]):
         cosines = np.array([sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors])
         assert np.allclose(index.nearest(query, 15)[1], np.sort(cosines)[::-1][:15])

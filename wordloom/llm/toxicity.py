@@ -46,7 +46,7 @@ def terms(text: str, wanted: Set[str] | None = None) -> dict[str, int]:
     return found
 
 
-def telling_terms(examples: DataFrame, least: float = 10.0, odds: float = 5.0) -> list[str]:
+def telling_terms(examples: DataFrame, least: float = 15.0, odds: float = 5.0) -> list[str]:
     """Terms whose presence goes with the label: a log-likelihood ratio of at
     least ``least`` and odds that differ by a factor of ``odds`` or more.
     ``examples`` has ``toxic`` and ``terms``, an array without repeats."""
@@ -70,11 +70,9 @@ class Index:
     nearest examples, when no bound exceeds the last of those found.
     """
 
-    BLOCK = 64
-
-    def __init__(self, ids: list[int], labels: list[bool], vectors: list[dict[str, float]]):
+    def __init__(self, ids: list[int], labels: list[bool], vectors: list[dict[str, float]], block: int = 512):
         self.ids, self.labels = np.array(ids, np.int64), np.array(labels, float)
-        self.blocks = -(-len(ids) // self.BLOCK)
+        self.block, self.blocks = block, -(-len(ids) // block)
         lists: dict[str, list[tuple[int, float]]] = {}
         for row, vector in enumerate(vectors):
             for term, weight in vector.items():
@@ -83,8 +81,8 @@ class Index:
         for term, entries in lists.items():
             rows, weights = np.array([r for r, _ in entries]), np.array([w for _, w in entries])
             bounds = np.zeros(self.blocks)
-            np.maximum.at(bounds, rows // self.BLOCK, weights)
-            self.lists[term] = rows, weights, np.searchsorted(rows, np.arange(self.blocks + 1) * self.BLOCK), bounds
+            np.maximum.at(bounds, rows // self.block, weights)
+            self.lists[term] = rows, weights, np.searchsorted(rows, np.arange(self.blocks + 1) * self.block), bounds
 
     def nearest(self, vector: dict[str, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest examples that share a term."""
@@ -94,12 +92,12 @@ class Index:
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= (cosines[-1] if len(cosines) == k else 0):
                 break
-            sums = np.zeros(self.BLOCK)
+            sums = np.zeros(self.block)
             for weight, at, weights, cuts, _ in lists:
                 part = slice(cuts[block], cuts[block + 1])
-                sums[at[part] - block * self.BLOCK] += weight * weights[part]
+                sums[at[part] - block * self.block] += weight * weights[part]
             hit = np.flatnonzero(sums)
-            rows, cosines = np.append(rows, hit + block * self.BLOCK), np.append(cosines, sums[hit])
+            rows, cosines = np.append(rows, hit + block * self.block), np.append(cosines, sums[hit])
             best = np.lexsort((rows, -cosines))[:k]
             rows, cosines = rows[best], cosines[best]
         return rows, cosines
@@ -111,9 +109,11 @@ class Model:
 
     def __init__(self, examples: list[tuple[int, dict[str, int], bool]], idf: dict[str, float], scale: tuple[float, float] = (1.0, 0.0), k: int = 15):
         self.idf, self.scale, self.k = idf, scale, k
-        full = [example for example in examples if example[1]]
-        self.vectors = [self._unit(found) for _, found, _ in full]
-        self.index = Index([i for i, _, _ in full], [label for _, _, label in full], self.vectors)
+        # Examples with the same strongest term, often of one language, share a block.
+        full = [(self._unit(found), i, label) for i, found, label in examples if found]
+        full.sort(key=lambda example: (example[2], max((w, t) for t, w in example[0].items() if t != LENGTH)[1]))
+        self.vectors = [vector for vector, _, _ in full]
+        self.index = Index([i for _, i, _ in full], [label for _, _, label in full], self.vectors)
         rest = [label for _, found, label in examples if not found]
         self.base = (sum(rest) + 0.1) / (len(rest) + 1)
 
