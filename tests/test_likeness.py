@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,24 @@ def test_language_switches_by_all_labelings(spark, save):
     assert not found and switched
 
 
+def test_cheapest_stretches_of_many_lines_at_once():
+    pick = np.random.default_rng(9)
+    sizes = np.append(pick.integers(1, 12, 100_000), 50_000)
+    pos, cost = np.concatenate([np.arange(n) + 1 for n in sizes]), pick.random((sizes.sum(), 8)) * 3
+    started = time.process_time()
+    begins, language = mixed.cheapest_stretches(sizes, pos, cost, 1.0)
+    assert time.process_time() - started < 30
+    first = np.cumsum(sizes) - sizes
+    assert begins[first].all() and ((language[1:] != language[:-1]) | (pos[1:] == 1) == begins[1:]).all()
+    for line in [*range(200), len(sizes) - 1]:
+        rows = slice(first[line], first[line] + sizes[line])
+        ways = np.zeros(8)
+        for word, row in enumerate(cost[rows]):
+            ways = np.minimum(ways, ways.min() + 1.0 * (word > 0)) + row
+        chosen = cost[rows][np.arange(sizes[line]), language[rows]].sum() + begins[rows].sum() - 1
+        assert math.isclose(chosen, ways.min(), rel_tol=1e-9)
+
+
 def test_topics_of_two_vocabularies_separate(spark, save):
     pick = random.Random(7)
     sea, wood = ("wave sail fish salt harbour".split(), "tree leaf moss deer path".split())
