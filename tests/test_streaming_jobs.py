@@ -3,6 +3,7 @@
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordloom.streaming import arrivals as jobs
@@ -143,3 +144,21 @@ def test_identical_copies_shortcut_gives_the_same_counts(spark):
     q.stop()
     got = {(r.lang_code, r.word): r.freq for r in spark.sql("SELECT * FROM identical_copies_counts").collect()}
     assert got == {("en", "fox"): 2, ("en", "late"): 1, ("en", "owl"): 1, ("de", "katze"): 1}
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        jobs.start_channel_hour_volume,
+    ],
+)
+def test_no_function_is_called_for_every_message(spark, capsys, start):
+    base, stream = _stream(spark, BATCHES[:1])
+    lists = () if start in (jobs.start_landing, jobs.start_quarantine) else (_stop(spark),)
+    q = start(stream, *lists, f"{base}/out", f"{base}/ck")
+    q.processAllAvailable()
+    capsys.readouterr()
+    q.explain()
+    q.stop()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "FlatMapGroups" not in plan

@@ -31,6 +31,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,31 +48,53 @@ MESSAGE_COLUMNS = ["arrival_id", "channel", "lang", "text", "event_time", "arriv
 # ---------------------------------------------------------------- transforms
 
 
+def _earliest_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row with the smallest arrival_time of every arrival_id."""
+    kept, compacted = [], 0
+
+    def earliest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("arrival_time")
+        ids = pa.table({"id": rows["arrival_id"], "row": pa.array(range(len(rows)))})
+        return rows.take(ids.group_by("id", use_threads=False).aggregate([("row", "min")])["row_min"])
+
+    for batch in batches:
+        kept.append(pa.Table.from_batches([batch]))
+        if sum(map(len, kept)) > 2 * compacted + 100_000:
+            kept = [earliest(pa.concat_tables(kept))]
+            compacted = len(kept[0])
+    if kept:
+        yield from earliest(pa.concat_tables(kept)).to_batches(10_000)
+
+
 def first_copies(
     messages: DataFrame, retention_ms: int | None = None, identical_copies: bool = False
 ) -> DataFrame:
     """The earliest-arriving copy of every arrival_id, emitted once.
 
-    A stateful operator keyed by arrival_id (``applyInPandasWithState``):
-    in the first batch that holds an id it emits the copy with the smallest
-    arrival_time and remembers the id; later copies are dropped.  Copies
-    within one batch are compared, so the result does not depend on how
-    arrivals are cut into batches.  Only the id's "seen" flag is kept.
+    The copies within one batch are brought together and only the one with
+    the smallest arrival_time is passed on, so the result does not depend on
+    how arrivals are cut into batches.  Spark's own streaming deduplication
+    then drops the ids that earlier batches had; it keeps nothing but ids.
+    A task holds its share of one batch in memory.
+
     Without ``retention_ms`` every id is remembered; with one an id is
     forgotten after that many milliseconds of processing time without a new
     copy, which bounds state, and a copy arriving later than that would
-    count as a new message.
+    count as a new message.  Spark's deduplication has no such limit, so a
+    function is then called for every id, which is far slower.
 
     With ``identical_copies`` the caller guarantees that all copies of an id
     carry the same channel, lang, text and event_time; any copy then serves
-    for counting, and Spark's own streaming deduplication is used, which
-    runs without Python.  (The arrival_time kept is then that of whichever
-    copy came first in processing order.)
+    for counting, and the copies of a batch are not compared.  (The
+    arrival_time kept is then that of whichever copy came first in
+    processing order.)
     """
     if identical_copies:
         return messages.select(*MESSAGE_COLUMNS).dropDuplicates(["arrival_id"])
+    if not retention_ms:
+        copies = messages.select(*MESSAGE_COLUMNS).repartition("arrival_id")
+        return copies.mapInArrow(_earliest_by_id, copies.schema).dropDuplicates(["arrival_id"])
     schema = messages.select(*MESSAGE_COLUMNS).schema
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if retention_ms else GroupStateTimeout.NoTimeout
 
     def keep_first(key, frames, state):
         if state.hasTimedOut:
@@ -84,8 +107,7 @@ def first_copies(
             candidate = frame.loc[[frame["arrival_time"].idxmin()]]
             if best is None or candidate["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
                 best = candidate
-        if retention_ms:
-            state.setTimeoutDuration(retention_ms)
+        state.setTimeoutDuration(retention_ms)
         if state.exists or best is None:
             return
         state.update((True,))
@@ -94,7 +116,7 @@ def first_copies(
     return (
         messages.select(*MESSAGE_COLUMNS)
         .groupBy("arrival_id")
-        .applyInPandasWithState(keep_first, schema, "seen boolean", "append", timeout)
+        .applyInPandasWithState(keep_first, schema, "seen boolean", "append", GroupStateTimeout.ProcessingTimeTimeout)
     )
 
 
