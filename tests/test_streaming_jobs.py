@@ -150,6 +150,7 @@ def test_identical_copies_shortcut_gives_the_same_counts(spark):
     "start",
     [
         jobs.start_channel_hour_volume,
+        jobs.start_landing,
     ],
 )
 def test_no_function_is_called_for_every_message(spark, capsys, start):
