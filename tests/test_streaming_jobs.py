@@ -152,6 +152,7 @@ def test_identical_copies_shortcut_gives_the_same_counts(spark):
         jobs.start_channel_hour_volume,
         jobs.start_landing,
         jobs.start_windowed_word_counts,
+        jobs.start_quarantine,
     ],
 )
 def test_no_function_is_called_for_every_message(spark, capsys, start):
