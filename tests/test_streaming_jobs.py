@@ -153,6 +153,7 @@ def test_identical_copies_shortcut_gives_the_same_counts(spark):
         jobs.start_landing,
         jobs.start_windowed_word_counts,
         jobs.start_quarantine,
+        jobs.start_running_word_counts,
     ],
 )
 def test_no_function_is_called_for_every_message(spark, capsys, start):
