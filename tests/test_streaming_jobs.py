@@ -154,6 +154,7 @@ def test_identical_copies_shortcut_gives_the_same_counts(spark):
         jobs.start_windowed_word_counts,
         jobs.start_quarantine,
         jobs.start_running_word_counts,
+        jobs.start_running_top_words,
     ],
 )
 def test_no_function_is_called_for_every_message(spark, capsys, start):
