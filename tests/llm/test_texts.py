@@ -196,6 +196,17 @@ def test_quality_ranks_held_out_documents(spark):
     assert quality.learn(rows.drop("quality"), rows.limit(0))[1] == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some plain words").alias("text"), F.lit(1).alias("quality"))
+    # Only one document, whichever it is, is labelled as poor.
+    for poor in (7, 12_345, 29_999):
+        labels = rows.withColumn("quality", F.when(F.col("doc_id") == poor, 0).otherwise(1))
+        docs = rows.withColumn("text", F.when(F.col("doc_id") == poor, "SHOUTED !!!! $$$$").otherwise(F.col("text")))
+        weights, offset = quality.learn(docs.drop("quality"), labels)
+        low, high = (r[0] for r in spark.createDataFrame([("SHOUTED !!!! $$$$",), ("some plain words",)], "t string").select(quality.score(F.col("t"), weights, offset)).collect())
+        assert low < 0.3 <= high
+
+
 def test_nearest_examples_by_brute_force():
     pick = np.random.default_rng(1)
     vectors = []
