@@ -76,6 +76,11 @@ def test_phrases_beat_chance(spark, root):
     assert abs(row.score - want) < 1e-9
 
 
+def test_phrases_are_counted_once(spark, root):
+    plan = documents.documents_phrases_by_language(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "parquet" not in plan  # the totals come from the stored counts
+
+
 def test_phrase_scores_of_billions_of_pairs(spark):
     counts = [F.lit(n).cast("bigint") for n in (4_000_000_000, 5_000_000_000, 6_000_000_000, 9_000_000_000)]
     small = [F.lit(n).cast("bigint") for n in (4, 5, 6, 9)]

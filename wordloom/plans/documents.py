@@ -85,19 +85,21 @@ def documents_phrases_by_language(
     """Neighbouring content words that occur together more often than chance:
     ``score`` is the log-likelihood ratio of the pair's two-by-two table.
 
-    Pairs are counted before those with a stopword are removed."""
+    Pairs with a stopword do not count.  The counts are stored once, as the totals
+    of each word and language are taken from them too."""
     words = tables.documents(spark, root).where("lang is not null").select("lang", words_array("text").alias("w"))
-    neighbours = F.arrays_zip(
-        F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second")
-    )
+    others = F.greatest(F.size("w") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), others).alias("first"), F.slice("w", F.lit(2), others).alias("second"))
+    # An outer explode: for an inner one, Spark would first clean each text once more to see whether it has words.
     pairs = (
-        words.where(F.size("w") > 1)
-        .select("lang", F.inline(neighbours).alias("first", "second"))
+        words.select("lang", F.inline_outer(neighbours).alias("first", "second"))
+        .where("first is not null")
         .groupBy("lang", "first", "second")
         .agg(F.count("*").alias("freq"))
     )
     for side in ("first", "second"):
         pairs = pairs.join(_stopwords(spark).withColumnRenamed("word", side), ["lang", side], "left_anti")
+    pairs = pairs.checkpoint()
     both, r, k, n = (F.col(c) for c in ("freq", "r", "k", "n"))
     return (
         pairs.where(both >= min_freq)
