@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from wordloom.functions.text import words_array
 from wordloom.operators.neighbours import nearest
 from wordloom.plans import likeness, mixed, periods, search
 
@@ -210,3 +211,16 @@ def test_words_with_the_same_contexts_are_similar(spark, save):
     got = {(r.word, r["rank"]): r.neighbour for r in likeness.similar_words_by_language(spark, root, k=2, factors=8).collect()}
     assert all({got[w, 1], got[w, 2]} == set(words.split()) - {w} for words in frames for w in words.split())
     assert not any("the" in pair for pair in got.items())
+
+
+def test_contexts_by_brute_force(spark):
+    pick = random.Random(9)
+    lines = [(lang, " ".join(pick.choices("abcd", k=n))) for lang in ("en", "de") for n in (0, 1, 2, 3, 9, 20)]
+    want = Counter()
+    for lang, text in lines:
+        words = text.split()
+        want.update((lang, w, c) for i, w in enumerate(words) for j, c in enumerate(words) if abs(i - j) <= 2 and w != c)
+    texts = spark.createDataFrame([*lines, ("en", None)], "lang_code string, text string")
+    counted = likeness.context_counts(texts.select("lang_code", words_array("text").alias("words")), window=2)
+    assert {(r.lang_code, r.word, r.context): r.times for r in counted.collect()} == want
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1  # each text is cleaned once
