@@ -207,6 +207,15 @@ def test_quality_learns_from_every_label(spark):
         assert low < 0.3 <= high
 
 
+def test_quality_labels_meet_traits_instead_of_texts(spark):
+    docs = spark.createDataFrame([(1, "some words"), (1, None), (2, "more"), (None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, None), (3, 0), (None, 1)], "doc_id long, quality int")
+    rows = quality.labelled_traits(docs, labels)
+    assert sorted((r.good, r.traits) for r in rows.collect()) == [(True, quality.traits("")), (True, quality.traits("some words"))]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()  # what is below runs first
+    assert plan.index("Join") < plan.index("MapInArrow")
+
+
 def test_nearest_examples_by_brute_force():
     pick = np.random.default_rng(1)
     vectors = []

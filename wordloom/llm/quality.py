@@ -95,6 +95,22 @@ def preference_weights(groups: DataFrame, ridge: float = 1e-3) -> np.ndarray:
     return weights
 
 
+def labelled_traits(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``traits`` of every labelled document, whether it is ``good``, and a number
+    to ``deal`` it to a group by.  The traits are taken where the texts are, so the
+    join with the labels moves a few numbers a document and no text."""
+
+    def table(batches):
+        for batch in batches:
+            values = pa.array(_trait_table(batch["text"]).tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], values, batch["deal"]], ["doc_id", "traits", "deal"])
+
+    known = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna()
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("deal"))
+    described = texts.mapInArrow(table, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, traits array<double>, deal bigint")
+    return described.join(known, "doc_id").select("traits", "good", "deal")
+
+
 def learn(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> tuple[np.ndarray, float]:
     """Weights and offset of the score, from all ``labels`` (``doc_id`` and
     ``quality``, 1 for good).
@@ -104,14 +120,7 @@ def learn(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> tuple[n
     label every document scores the share of good ones, or 0.5 without any label.
     """
 
-    def table(batches):
-        for batch in batches:
-            values = pa.array(_trait_table(batch["text"]).tolist(), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([values, batch["good"], batch["deal"]], ["traits", "good", "deal"])
-
-    known = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna()
-    texts = docs.select("doc_id", "text").join(known, "doc_id").select("text", "good", F.xxhash64("doc_id", "text").alias("deal"))
-    rows = texts.mapInArrow(table, "traits array<double>, good boolean, deal bigint").checkpoint()
+    rows = labelled_traits(docs, labels).checkpoint()
     count = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
     good, poor = count.get(True, 0), count.get(False, 0)
     if not good or not poor:
