@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def odd_docs(spark):
 def test_encoder_equals_tiktoken():
     ranks = bpe.read_ranks(RANKS)
     encoder, decoder = bpe.Encoder(ranks, max_bytes=20_000), bpe.Decoder(ranks)
-    encoder.transducer.max_steps = 300  # so that full tables start anew
+    encoder.transducer.max_states = 300  # so that full tables start anew
     known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(5)
     for _ in range(2000):
@@ -41,6 +42,31 @@ def test_encoder_equals_tiktoken():
     assert encoder.encode(text) == encoder.encode(text) == known.encode_ordinary(text)
 
 
+def test_many_texts_encoded_at_once_equal_tiktoken():
+    ranks = bpe.read_ranks(RANKS)
+    encoder = bpe.Encoder(ranks, max_bytes=200_000)
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(6)
+    texts = [" ".join(words(200, seed)) + pick.choice(["", " ", "\n", "\n\n  x", " é中文'll 12", "b" * 1500]) for seed in range(300)]
+    texts += ["", "".join(words(400, 7)), "".join(words(400, 7)) + "\n a", "\n", " "]
+    for size in (100, len(texts)):
+        encoded = [[i for ids in stretches for i in ids] for at in range(0, len(texts), size) for stretches in encoder.encode_all(texts[at : at + size])]
+        assert encoded == list(map(known.encode_ordinary, texts))
+    assert len(encoder.transducer._states) > 100  # steps that many words need are kept
+
+
+def test_words_are_encoded_faster_together():
+    ranks, new = bpe.read_ranks(RANKS), words(40_000, 8)
+    one, other = bpe.Encoder(ranks), bpe.Encoder(ranks)
+    started = time.process_time()
+    for word in new[:2000]:
+        one.encode("a " + word)
+    alone = (time.process_time() - started) / 2000
+    started = time.process_time()
+    other.encode("a " + " ".join(new))
+    assert (time.process_time() - started) / len(new) < alone / 4
+
+
 def test_text_stream_carries_unfinished_characters():
     stream = bpe.Utf8Stream()
     assert "".join(stream.feed(bytes([b])) for b in "aé\U0001f600".encode()) + stream.close() == "aé\U0001f600"

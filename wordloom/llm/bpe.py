@@ -7,9 +7,10 @@ neighbours.  Reading a piece byte by byte, the transducer therefore only has
 to follow the token boundaries that such pairs allow.  A state is the set of
 boundaries still possible, kept relative to the last token that all of them
 agree on; tokens are emitted as soon as all agree, which takes at most as many
-bytes as the longest token has.  States and steps are made when texts need them
-a second time and are then looked up; what is needed once, such as the end of a
-rare word, is run through in the same way without keeping its steps.
+bytes as the longest token has.  Many pieces are read at once, byte by byte in
+step.  States and steps are made when several of them need them and are then
+looked up; what few need, such as the end of a rare word, is run through in the
+same way without keeping its steps.
 
 Decoding is streamed as well: token ids become bytes in blocks, and
 :class:`Utf8Stream` turns bytes into text while it remembers an unfinished
@@ -20,10 +21,12 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 
 import ahocorasick
+import numpy as np
 import regex
 
 #: How the .tiktoken rank files cut a text into pieces; each piece is encoded by itself.
@@ -32,6 +35,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: What a remembered word takes besides its characters and ids.
 WORD_BYTES = 220
 
+#: So many pieces at once must need a step for it to be kept.
+SHARED = 16
+
+#: Longer pieces (in bytes) are read by themselves.
+LONG = 1000
+
+#: Texts are encoded in blocks of about so many characters.
+BLOCK = 1 << 20
+
+#: Marks a boundary that no sequence of tokens has reached.
+UNREACHED = -2
+
 #: Finds a space that white space or the end of the text follows.
 WIDE_SPACE = regex.compile(r" (?:\s|$)").search
 
@@ -59,37 +74,36 @@ def merge(ranks: dict[bytes, int], text: bytes, until: int = 1) -> list[bytes]:
 
 
 class Transducer:
-    """Encodes pieces of bytes.  ``max_steps`` bounds the steps that are kept,
+    """Encodes pieces of bytes.  ``max_states`` bounds the states that are kept,
     ``max_pairs`` the neighbours whose fit is remembered; full tables start anew."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 100_000, max_pairs: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 16_384, max_pairs: int = 1 << 20):
         if missing := 256 - sum(len(t) == 1 for t in ranks):
             raise ValueError(f"the rank table lacks {missing} of the 256 single bytes")
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        # The tokens as a tree: (node, next byte) to node, and each node's token, or -1.
-        self._tree: dict[int, int] = {}
-        self._token = [-1]
-        for text, token in ranks.items():
-            node = 0
-            for byte in text:
-                node = self._tree.setdefault(node << 8 | byte, len(self._token))
-                if node == len(self._token):
-                    self._token.append(-1)
-            self._token[node] = token
-        # Finds all tokens in a piece (as Latin-1, one character a byte) in one pass.
-        found = ahocorasick.Automaton()
-        for text, token in ranks.items():
-            found.add_word(text.decode("latin-1"), token)
-        found.make_automaton()
-        self._found = found.iter
-        self._sizes = {token: len(text) for text, token in ranks.items()}
-        self._inner = bytearray(len(self._token))
-        for edge in self._tree:
-            self._inner[edge >> 8] = 1
-        self.max_steps, self.max_pairs = max_steps, max_pairs
+        self._sizes = np.zeros(max(self.tokens) + 1, np.int64)
+        self._sizes[list(self.tokens)] = [len(t) for t in self.tokens.values()]
+        # The tokens as a tree.  Nodes that go on come first and have a row with the
+        # next node for each byte, or -1; every node has its token, or -1.
+        inner = {b"": 0}
+        for text in ranks:
+            for end in range(len(text) - 1, 0, -1):
+                if text[:end] in inner:
+                    break
+                inner[text[:end]] = len(inner)
+        nodes = inner | {text: n for n, text in enumerate((t for t in ranks if t not in inner), len(inner))}
+        self._inner = len(inner)
+        self._tree = np.full((len(inner), 256), -1, np.int32)
+        for text, node in nodes.items():
+            if text:
+                self._tree[inner[text[:-1]], text[-1]] = node
+        self._token = np.array([ranks.get(text, -1) for text in nodes], np.int32)
+        self.max_states = max_states
         self._made: dict[int, tuple[int, int] | None] = {}
-        self._pairs: dict[int, bool] = {}
+        # Pairs of neighbours, each in the place that its hash gives, and whether they fit.
+        self._pairs = np.full(max_pairs, -1, np.int64)
+        self._fit = np.zeros(max_pairs, bool)
         self._start_anew()
 
     def _start_anew(self) -> None:
@@ -98,8 +112,10 @@ class Transducer:
         # (tree node of the token being read, tokens before it).
         self._states = [(-1, ((0,),))]
         self._ids = {self._states[0]: 0}
-        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._needed: set[int] = set()
+        # The state after each byte, or -1, and what the step there emits, if anything.
+        self._steps = np.full((64, 256), -1, np.int32)
+        self._emits = np.zeros((64, 256), bool)
+        self._out: dict[int, tuple[int, ...]] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``: a pair of the same id for
@@ -121,8 +137,6 @@ class Transducer:
             return False
         if before < 0:
             return True
-        if (known := self._pairs.get(before << 20 | token)) is not None:
-            return known
         ranks, tokens, made, left, right, limit = self.ranks, self.tokens, self._made, before, token, 1 << 60
         while (fits := ranks.get(tokens[left] + tokens[right], limit) >= limit):
             inner, outer = (made.get(left) or self._halves(left))[1], (made.get(right) or self._halves(right))[0]
@@ -132,26 +146,37 @@ class Transducer:
                 right, limit = outer, right + 1  # of equal merges the left one comes first
             else:
                 break
-        if len(self._pairs) >= self.max_pairs:
-            self._pairs.clear()
-        self._pairs[before << 20 | token] = fits
         return fits
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _fits_all(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """``_fits`` for many pairs; each new pair is looked at once."""
+        pairs = (before.astype(np.int64) + 1) << 32 | token
+        places = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)).astype(np.int64) % len(self._pairs)
+        fits, known = self._fit[places], self._pairs[places] == pairs
+        if not known.all():
+            new, at = np.unique(pairs[~known], return_inverse=True)
+            found = np.fromiter(map(self._fits, ((new >> 32) - 1).tolist(), (new & 0xFFFFFFFF).tolist()), bool, len(new))
+            fits[~known] = found[at]
+            # Of new pairs with the same place, one is kept, with its own answer.
+            places = places[~known]
+            self._pairs[places] = np.arange(len(places))
+            kept = self._pairs[places] == np.arange(len(places))
+            self._pairs[places[kept]], self._fit[places[kept]] = new[at[kept]], found[at[kept]]
+        return fits
+
+    def _step(self, state: int, byte: int) -> None:
+        """Makes the step from ``state`` over ``byte``."""
         last, live = self._states[state]
         after = []
         for way in live:
-            node = self._tree.get(way[0] << 8 | byte)
-            if node is None:
+            node = int(self._tree[way[0], byte])
+            if node < 0:
                 continue
-            if self._inner[node]:
+            if node < self._inner:
                 after.append((node, *way[1:]))
-            token = self._token[node]
-            if token >= 0:
-                before = way[-1] if len(way) > 1 else last
-                fits = self._pairs.get(before << 20 | token)
-                if self._fits(before, token) if fits is None else fits:
-                    after.append((0, *way[1:], token))
+            token = int(self._token[node])
+            if token >= 0 and self._fits(way[-1] if len(way) > 1 else last, token):
+                after.append((0, *way[1:], token))
         out = after[0][1:]
         for way in after:
             while out != way[1 : len(out) + 1]:
@@ -163,48 +188,119 @@ class Transducer:
         if (to := self._ids.get(key)) is None:
             to = self._ids[key] = len(self._states)
             self._states.append(key)
-        self._steps[state << 8 | byte] = to, out
-        return to, out
-
-    def _run(self, piece: bytes, at: int, last: int) -> list[int]:
-        """Tokens of ``piece`` from ``at`` on, where token ``last`` ends, without
-        keeping steps.
-
-        ``ends`` has the token that ends at each boundary reached so far, or None:
-        exactly one sequence of tokens leads to a boundary, so that tells them all."""
-        sizes, pairs, fits = self._sizes, self._pairs, self._fits
-        ends = [last, *[None] * (len(piece) - at)]
-        for i, token in self._found(piece[at:].decode("latin-1")):
-            if ends[i + 1] is None and (before := ends[i + 1 - sizes[token]]) is not None:
-                known = pairs.get(before << 20 | token)
-                if fits(before, token) if known is None else known:
+            if to == len(self._steps):
+                self._steps = np.concatenate((self._steps, np.full_like(self._steps, -1)))
+                self._emits = np.concatenate((self._emits, np.zeros_like(self._emits)))
+        self._steps[state, byte] = to
+        if out:
+            self._emits[state, byte] = True
+            self._out[state << 8 | byte] = out
+
+    def _follow(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Takes pieces as far as kept steps lead and enters the emitted tokens in
+        ``ends``.  Returns the boundary up to which each piece is done."""
+        done = starts.copy()
+        piece, state, at = np.arange(len(starts)), np.zeros(len(starts), np.int64), starts
+        while len(piece):
+            byte = data[at]
+            to = self._steps[state, byte]
+            if (to < 0).any():
+                needed, times = np.unique((state << 8 | byte)[to < 0], return_counts=True)
+                for edge in needed[times >= SHARED].tolist():
+                    if len(self._states) < self.max_states:
+                        self._step(edge >> 8, edge & 255)
+                to = self._steps[state, byte]
+            emits = np.flatnonzero((to >= 0) & self._emits[state, byte])
+            edges, which = np.unique(state[emits] << 8 | byte[emits], return_inverse=True)
+            outs = [self._out[edge] for edge in edges.tolist()]
+            for turn in range(max(map(len, outs), default=0)):
+                token = np.array([out[turn] if turn < len(out) else -1 for out in outs])[which]
+                some, token = piece[emits[token >= 0]], token[token >= 0]
+                done[some] += self._sizes[token]
+                ends[done[some]] = token
+            on = (to >= 0) & (at + 1 < stops[piece])
+            piece, state, at = piece[on], to[on].astype(np.int64), at[on] + 1
+        return done
+
+    def _run(self, data: np.ndarray, at: np.ndarray, stops: np.ndarray, ends: np.ndarray) -> None:
+        """Takes pieces from boundary ``at`` to their ends without keeping steps.
+
+        ``ends`` gets the token that ends at each boundary reached: exactly one
+        sequence of tokens leads to a boundary, so that tells them all."""
+        while len(at):
+            reached = ends[at] != UNREACHED
+            start, stop, to = at[reached], stops[reached], at[reached]
+            node, found = np.zeros(len(start), np.int32), []
+            while len(to):
+                node = self._tree[node, data[to]]
+                to = to + 1
+                is_token = (node >= 0) & (self._token[node] >= 0)
+                found.append((start[is_token], to[is_token], self._token[node[is_token]]))
+                on = (node >= 0) & (node < self._inner) & (to < stop)
+                start, stop, to, node = start[on], stop[on], to[on], node[on]
+            if found:
+                start, to, token = map(np.concatenate, zip(*found))
+                fits = self._fits_all(ends[start], token)
+                ends[to[fits]] = token[fits]
+            at = at + 1
+            left = at < stops
+            at, stops = at[left], stops[left]
+
+    @cached_property
+    def _found(self):
+        """Finds all tokens in a piece (as Latin-1, one character a byte) in one pass."""
+        found = ahocorasick.Automaton()
+        for text, token in self.ranks.items():
+            found.add_word(text.decode("latin-1"), (token, len(text)))
+        found.make_automaton()
+        return found.iter
+
+    def _run_long(self, piece: bytes) -> tuple[int, ...]:
+        """Like ``_run``, for one piece of any length."""
+        ends, fits = [-1, *[None] * len(piece)], {}
+        for i, (token, size) in self._found(piece.decode("latin-1")):
+            if ends[i + 1] is None and (before := ends[i + 1 - size]) is not None:
+                if (known := fits.get((before, token))) is None:
+                    known = fits[before, token] = self._fits(before, token)
+                if known:
                     ends[i + 1] = token
-        ids, end = [], len(ends) - 1
+        ids, end = [], len(piece)
         while end:
             ids.append(ends[end])
-            end -= sizes[ids[-1]]
-        return ids[::-1]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        if (whole := self.ranks.get(piece)) is not None:
-            return [whole]
-        if len(self._steps) >= self.max_steps or len(self._needed) >= 4 * self.max_steps:
+            end -= len(self.tokens[ids[-1]])
+        return tuple(ids[::-1])
+
+    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, tuple[int, ...]]:
+        """Token ids of each of the different ``pieces``, none of them empty."""
+        known, some = {}, []
+        for piece in pieces:
+            if (whole := self.ranks.get(piece)) is not None:
+                known[piece] = (whole,)
+            elif len(piece) > LONG:
+                known[piece] = self._run_long(piece)
+            else:
+                some.append(piece)
+        if not some:
+            return known
+        if len(self._states) >= self.max_states:
             self._start_anew()
-        steps, state, ids = self._steps, 0, []
-        for byte in piece:
-            edge = state << 8 | byte
-            step = steps.get(edge)
-            if step is None:
-                if edge not in self._needed:
-                    self._needed.add(edge)
-                    done = sum(map(self._sizes.__getitem__, ids))
-                    return ids + self._run(piece, done, ids[-1] if ids else -1)
-                step = self._step(state, byte)
-            state, out = step
-            if out:
-                ids += out
-        return ids + next((list(way[1:]) for way in self._states[state][1] if not way[0]), [])
+        data = np.frombuffer(b" ".join(some), np.uint8)  # the space keeps the boundaries of neighbours apart
+        sizes = np.fromiter(map(len, some), np.int64, len(some))
+        stops = np.cumsum(sizes + 1) - 1
+        starts = stops - sizes
+        ends = np.full(len(data) + 1, UNREACHED, np.int32)
+        ends[starts] = -1
+        self._run(data, self._follow(data, starts, stops, ends), stops, ends)
+
+        taken, at, first = np.zeros(len(ends), bool), stops, starts
+        while len(at):
+            taken[at] = True
+            at = at - self._sizes[ends[at]]
+            at, first = at[at > first], first[at > first]
+        ids = ends[taken].tolist()
+        bounds = np.cumsum(taken)[stops].tolist()
+        known.update((piece, tuple(ids[a:b])) for piece, a, b in zip(some, [0, *bounds], bounds))
+        return known
 
 
 class Utf8Stream:
@@ -226,45 +322,45 @@ class Encoder:
     """Texts to token ids.  Encoded words are remembered in up to about
     ``max_bytes`` of memory; a full one starts anew."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_bytes: int = 96 << 20):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_bytes: int = 64 << 20):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.max_bytes, self.held = max_bytes, 0
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def _remember(self, word: str, ids: tuple[int, ...]) -> None:
-        self.words[word] = ids
-        self.held += WORD_BYTES + 4 * len(word) + 8 * len(ids)
-
-    def _encode(self, text: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.split(text):
-            # Without its comma or line break, a word is often known or soon met again.
-            word = piece[1:] if piece[0] == " " and len(piece) < len(text) else ""
-            known = self.words.get(word) if word else None
-            if known is None:
-                known = self.transducer.encode(piece.encode("utf-8"))
-                if word and " " not in word:
-                    self._remember(word, tuple(known))
-            ids += known
-        return tuple(ids)
-
-    def encode_words(self, text: str) -> list[tuple[int, ...]]:
-        """Token ids of ``text``, in one tuple for each stretch that begins with
-        a space.  The split pattern always cuts before a space that something
-        other than white space follows, so such stretches can be encoded, and
-        remembered, by themselves."""
-        if WIDE_SPACE(text):
-            return [self._encode(text)]
-        first, *words = text.split(" ")
+    def _encode_block(self, texts: list[str]) -> Iterator[list[tuple[int, ...]]]:
+        """The split pattern always cuts before a space that something other than
+        white space follows, so the stretches from one such space to the next can be
+        encoded, and remembered, by themselves."""
         if self.held > self.max_bytes:
             self.words, self.held = {}, 0
-        for word in set(words).difference(self.words):
-            self._remember(word, self._encode(" " + word))
-        return [self._encode(first), *map(self.words.__getitem__, words)]
+        parts = [[text] if WIDE_SPACE(text) else text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(words[1:] for words in parts)).difference(self.words))
+        pieces = [piece.encode("utf-8") for piece in self.split("".join([f" {word}" for word in new]))]
+        firsts = [[piece.encode("utf-8") for piece in self.split(words[0])] for words in parts]
+        known = self.transducer.encode(set(pieces).union(*firsts))
+
+        starts = [n for n, piece in enumerate(pieces) if piece[0] == 32]
+        for word, (start, end) in zip(new, pairwise([*starts, len(pieces)]), strict=True):
+            ids = known[pieces[start]] if end == start + 1 else tuple(chain.from_iterable(map(known.__getitem__, pieces[start:end])))
+            self.words[word] = ids
+            self.held += WORD_BYTES + 4 * len(word) + 8 * len(ids)
+        for first, words in zip(firsts, parts):
+            yield [*map(known.__getitem__, first), *map(self.words.__getitem__, words[1:])]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[tuple[int, ...]]]:
+        """Token ids of each text, in several tuples."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        yield from self._encode_block(block)
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.encode_words(text)))
+        return [i for ids in self.encode_all([text]) for i in chain.from_iterable(ids)]
 
 
 class Decoder:

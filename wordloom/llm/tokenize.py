@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gc
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache, wraps
 
 import numpy as np
@@ -51,6 +52,10 @@ def _rank_lines(path: str) -> bytes:
         return file.read()
 
 
+def _strings(texts: pa.Array) -> Iterator[str]:
+    return (text.as_py() or "" for text in texts)
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids of ``text`` as array<int>; null and empty texts have none."""
     lines = _rank_lines(ranks_path)
@@ -58,9 +63,9 @@ def encode(text: Column, ranks_path: str) -> Column:
     @_without_gc
     def ids(texts: pa.Array) -> pa.Array:
         encoder, out, ends = _encoder(lines), array("i"), [0]
-        for value in texts:
-            for word in encoder.encode_words(value.as_py() or ""):
-                out.extend(word)
+        for stretches in encoder.encode_all(_strings(texts)):
+            for stretch in stretches:
+                out.extend(stretch)
             ends.append(len(out))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(out, np.int32)))
 
@@ -75,9 +80,9 @@ def round_trip(text: Column, ranks_path: str) -> Column:
     @_without_gc
     def both(texts: pa.Array) -> pa.Array:
         encoder, decoder, out, ends, decoded = _encoder(lines), _decoder(lines), array("i"), [0], []
-        for value in texts:
-            for word in encoder.encode_words(value.as_py() or ""):
-                out.extend(word)
+        for stretches in encoder.encode_all(_strings(texts)):
+            for stretch in stretches:
+                out.extend(stretch)
             decoded.append(decoder.decode(out[ends[-1] :]))
             ends.append(len(out))
         tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(out, np.int32)))
@@ -104,7 +109,7 @@ def count(text: Column, ranks_path: str) -> Column:
     @_without_gc
     def lengths(texts: pa.Array) -> pa.Array:
         encoder = _encoder(lines)
-        return pa.array([sum(map(len, encoder.encode_words(t.as_py() or ""))) for t in texts], pa.int64())
+        return pa.array([sum(map(len, stretches)) for stretches in encoder.encode_all(_strings(texts))], pa.int64())
 
     return F.arrow_udf(lengths, "bigint").asNondeterministic()(text)
 
