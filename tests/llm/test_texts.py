@@ -148,6 +148,8 @@ def test_repeated_passages_stay_in_their_first_document(spark):
     assert left[2].text.split() == own[2] and left[2].n_chars == len(left[2].text)
     assert all(left[i].text == " ".join(docs[i]) for i in (1, 4, 5, 6)) and left[7].text is None and left[8].text == ""
     assert passages.repeated_passages(frame.limit(0)).count() == 0
+    plan = passages.remove_repeats(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert "texts(CASE WHEN isnotnull(__spans" in plan  # texts that stay whole are not sent to Python
 
 
 def test_text_beside_a_repeated_passage_stays_in_the_first_document_that_has_it(spark):

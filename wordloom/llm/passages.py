@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -258,11 +259,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2)
 
     def rows(batches):
         for batch in batches:
-            ids, hashes, texts = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            sizes, start = np.cumsum([len(t) for t in texts]), 0
+            ids, hashes, texts = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy(), batch["text"].cast(pa.binary())
+            sizes, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64), 0
             while start < len(ids):
                 end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SECTION)))
-                yield from _rows(ids[start:end], hashes[start:end], texts[start:end], bands)
+                yield from _rows(ids[start:end], hashes[start:end], [t or b"" for t in texts[start:end].to_pylist()], bands)
                 start = end
 
     def verified(batches):
@@ -337,13 +338,16 @@ def remove_repeats(docs: DataFrame, similarity: float = 0.8, bands: int = 2) ->
     """
 
     def texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([cut(t, [(s["start"], s["end"]) for s in found]) if t and found else t for t, found in pairs], pa.string())
+        pairs = zip(texts, spans)
+        return pa.array([cut(t.as_py(), [(s["start"], s["end"]) for s in found.as_py()]) if t.is_valid else None for t, found in pairs], pa.string())
 
     repeats = merged_passages(repeated_passages(docs, similarity, bands))
     spans = repeats.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
     joined = docs.join(spans, (docs["doc_id"] == spans["__id"]) & (F.xxhash64(docs["text"]) == spans["__hash"]), "left")
-    shorter = joined.withColumn("text", F.arrow_udf(texts, "string").asNondeterministic()(docs["text"], F.col("__spans")))
+    # Only texts that get shorter are sent to Python.
+    repeating = F.col("__spans").isNotNull()
+    rest = F.arrow_udf(texts, "string").asNondeterministic()(F.when(repeating, docs["text"]), F.col("__spans"))
+    shorter = joined.withColumn("text", F.when(repeating, rest).otherwise(docs["text"]))
     shorter = shorter.where(F.col("__spans").isNull() | (F.trim(F.col("text")) != ""))
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
